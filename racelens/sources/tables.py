@@ -103,17 +103,21 @@ class RaceTables:
     """Lazy accessor for the raw tables of one data folder.
 
     ``RaceTables(spark, "/data/export").results`` reads ``results.parquet`` on
-    first use.  Nothing is cached: each DataFrame is a fresh scan, so Spark can
-    prune columns and push filters into it per query.
+    first use.  The DataFrame (a plan, not data) is kept so that file listing
+    and schema discovery happen once per table; every query still scans the
+    files afresh, so Spark prunes columns and pushes filters per query.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, self.fmt)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name, self.fmt)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
