@@ -12,6 +12,8 @@ import os
 import pytest
 
 from racelens.operators import championship, constructors, drivers, races, results, timing
+from racelens.plans import season_summary
+from racelens.streaming import live_points
 
 from .conftest import data_root, duck_over, rows_of, sort_key
 
@@ -91,6 +93,10 @@ CASES = [
     ("title_fight_gaps", championship.run_title_fight_gaps, championship.TITLE_FIGHT_GAPS_SQL, False),
     ("close_title_deciders", championship.run_close_title_deciders,
      championship.CLOSE_TITLE_DECIDERS_SQL, True),
+    ("driver_season_summary", season_summary.run_driver_season_summary,
+     season_summary.DRIVER_SEASON_SUMMARY_SQL, False),
+    ("live_season_points", live_points.run_live_season_points, live_points.LIVE_SEASON_POINTS_SQL,
+     False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
