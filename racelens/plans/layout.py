@@ -15,6 +15,7 @@ commits by writing its report last; nothing is deleted.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,12 @@ def facts_by_season(spark: SparkSession, tables: dict[str, DataFrame], races: Da
                     target_dir: str, buckets_per_year: int = 8) -> DataFrame:
     """Write each fact table partitioned by year into a new run; report rows per table and year."""
     run_dir = os.path.join(target_dir, new_run_id())
-    for name, facts in tables.items():
-        write_by_year(with_year(facts, races), os.path.join(run_dir, name), buckets_per_year)
+
+    def write(name: str) -> None:
+        write_by_year(with_year(tables[name], races), os.path.join(run_dir, name), buckets_per_year)
+
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        list(pool.map(write, tables))
     report = None
     for name in tables:
         part = (spark.read.parquet(os.path.join(run_dir, name)).groupBy("year")

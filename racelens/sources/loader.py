@@ -22,6 +22,7 @@ rerun on the same input writes identical tables.  Nothing is ever deleted.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,19 +89,25 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
 
 
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet",
-                tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
+                tables: tuple[str, ...] = RAW_TABLES, parallel_jobs: int = 4) -> DataFrame:
     """Load every raw table of ``source_dir`` into a new committed run under ``target_dir``.
 
-    Returns the load report: per table rows_read, rows_duplicate,
-    rows_quarantined and rows_written (read = duplicate + quarantined + written).
+    The tables are independent, so up to ``parallel_jobs`` of their write
+    jobs are submitted at once and share the cluster's cores.  Returns the
+    load report: per table rows_read, rows_duplicate, rows_quarantined and
+    rows_written (read = duplicate + quarantined + written).
     """
     run_dir = os.path.join(target_dir, new_run_id())
     raw = {name: read_table(spark, source_dir, name, fmt) for name in RAW_TABLES}
-    schemas = {}
-    for name in tables:
-        out = flag_orphans(name, raw[name], raw)
-        schemas[name] = out.schema
-        out.write.mode("errorifexists").partitionBy(STATUS).parquet(os.path.join(run_dir, name))
+    outputs = {name: flag_orphans(name, raw[name], raw) for name in tables}
+    schemas = {name: out.schema for name, out in outputs.items()}
+
+    def write(name: str) -> None:
+        (outputs[name].write.mode("errorifexists").partitionBy(STATUS)
+         .parquet(os.path.join(run_dir, name)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        list(pool.map(write, tables))
     read = None
     for name in tables:
         part = raw[name].agg(F.count(F.lit(1)).alias("rows_read")).select(

@@ -92,11 +92,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
+    """Read one raw table from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``).
+
+    The known raw schema is given to the reader, so no file footers are read
+    to discover it when the plan is built.
+    """
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         return read_csv_table(spark, path, raw_schema(name))
-    return spark.read.parquet(path)
+    return spark.read.schema(raw_schema(name)).parquet(path)
 
 
 class RaceTables:
