@@ -205,18 +205,22 @@ def teammate_battles(results: DataFrame, races: DataFrame,
     order inside the (race, team) partition.  Work is linear in the results;
     a self join would be quadratic in the cars per team.
     """
+    # One shuffle: rows are hash-partitioned by (race, team), which already
+    # satisfies the collapse to (race, team, driver, order) and both windows.
     rows = (_in_years(results.filter(F.col("positionOrder") > 0), races, years)
+            .repartition("raceId", "constructorId")
             .groupBy("raceId", "constructorId", "driverId", "positionOrder")
             .agg(F.count(F.lit(1)).alias("m")))
-    team = Window.partitionBy("raceId", "constructorId")
-    own = Window.partitionBy("raceId", "constructorId", "driverId")
+    team = Window.partitionBy("raceId", "constructorId").orderBy("positionOrder")
+    own = Window.partitionBy("raceId", "constructorId", "driverId").orderBy("positionOrder")
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
     upto = Window.unboundedPreceding, Window.currentRow
     counted = rows.select(
         "driverId", "m",
-        F.sum("m").over(team).alias("team_rows"),
-        F.sum("m").over(team.orderBy("positionOrder").rangeBetween(*upto)).alias("team_upto"),
-        F.sum("m").over(own).alias("own_rows"),
-        F.sum("m").over(own.orderBy("positionOrder").rangeBetween(*upto)).alias("own_upto"))
+        F.sum("m").over(team.rowsBetween(*whole)).alias("team_rows"),
+        F.sum("m").over(team.rangeBetween(*upto)).alias("team_upto"),
+        F.sum("m").over(own.rowsBetween(*whole)).alias("own_rows"),
+        F.sum("m").over(own.rangeBetween(*upto)).alias("own_upto"))
     behind_others = ((F.col("team_rows") - F.col("team_upto"))
                      - (F.col("own_rows") - F.col("own_upto")))
     return counted.groupBy("driverId").agg(

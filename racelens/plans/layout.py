@@ -3,10 +3,11 @@
 Per-season readers (a season's standings, laps or stops) then prune whole
 folders instead of scanning every file.  Each fact row gets the year of its
 race by a left join (unknown races go to year null); rows and values are not
-changed.  Before writing, rows are shuffled on (year, bucket) where the
-bucket is a hash of the row's race and driver, so one busy season is spread
-over several writer tasks and each task writes one file per (year, bucket)
-instead of one per year it happens to see.
+changed.  Before writing, rows are range-partitioned on (year, raceId,
+driverId): each writer task receives a contiguous slice of one or two
+seasons, so it writes one or two files instead of one per season it happens
+to see, and a season holding a large share of the rows is cut into as many
+slices as its size needs (the range bounds come from a sample).
 
 Runs are versioned like the loader's: each writes into a new folder and
 commits by writing its report last; nothing is deleted.
@@ -33,19 +34,19 @@ def with_year(facts: DataFrame, races: DataFrame) -> DataFrame:
     return facts.join(years, "raceId", "left").select(*facts.columns, "year")
 
 
-def write_by_year(df: DataFrame, path: str, buckets_per_year: int = 8) -> None:
-    bucket = F.pmod(F.xxhash64("raceId", "driverId"), F.lit(buckets_per_year))
-    (df.repartition("year", bucket).write.mode("errorifexists")
-     .partitionBy("year").parquet(path))
+def write_by_year(df: DataFrame, path: str, partitions: int | None = None) -> None:
+    keys = (F.col("year"), F.col("raceId"), F.col("driverId"))
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def facts_by_season(spark: SparkSession, tables: dict[str, DataFrame], races: DataFrame,
-                    target_dir: str, buckets_per_year: int = 8) -> DataFrame:
+                    target_dir: str, partitions: int | None = None) -> DataFrame:
     """Write each fact table partitioned by year into a new run; report rows per table and year."""
     run_dir = os.path.join(target_dir, new_run_id())
 
     def write(name: str) -> None:
-        write_by_year(with_year(tables[name], races), os.path.join(run_dir, name), buckets_per_year)
+        write_by_year(with_year(tables[name], races), os.path.join(run_dir, name), partitions)
 
     with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
         list(pool.map(write, tables))
