@@ -11,7 +11,8 @@ import os
 
 import pytest
 
-from racelens.operators import championship, constructors, drivers, races, results, timing
+from racelens.operators import (championship, constructors, drivers, races, results, standings,
+                                timing)
 from racelens.plans import season_summary
 from racelens.streaming import live_points
 
@@ -97,6 +98,10 @@ CASES = [
      season_summary.DRIVER_SEASON_SUMMARY_SQL, False),
     ("live_season_points", live_points.run_live_season_points, live_points.LIVE_SEASON_POINTS_SQL,
      False),
+    ("driver_points_progression", standings.run_driver_points_progression,
+     standings.DRIVER_POINTS_PROGRESSION_SQL, False),
+    ("standings_consistency", standings.run_standings_consistency,
+     standings.STANDINGS_CONSISTENCY_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
