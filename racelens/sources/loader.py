@@ -72,8 +72,10 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
     driverId, constructorId, circuitId, statusId) whose value is missing from
     its parent, null for a clean row.  A null key has no parent and fails.
     """
-    kept = df.dropDuplicates()
-    fks = foreign_keys(name, kept)
+    fks = foreign_keys(name, df)
+    # Hash-partitioning by the first key lets the de-duplication and that
+    # key's check share one shuffle (both need rows clustered on that key).
+    kept = (df.repartition(fks[0]) if fks else df).dropDuplicates()
     flagged = kept
     for c in fks:
         parent = raw[PARENTS[c]]
@@ -89,11 +91,12 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
 
 
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet",
-                tables: tuple[str, ...] = RAW_TABLES, parallel_jobs: int = 4) -> DataFrame:
+                tables: tuple[str, ...] = RAW_TABLES, parallel_jobs: int | None = None) -> DataFrame:
     """Load every raw table of ``source_dir`` into a new committed run under ``target_dir``.
 
-    The tables are independent, so up to ``parallel_jobs`` of their write
-    jobs are submitted at once and share the cluster's cores.  Returns the
+    The tables are independent, so their write jobs are submitted at once
+    (at most ``parallel_jobs`` at a time, by default all) and share the
+    cluster's cores.  Returns the
     load report: per table rows_read, rows_duplicate, rows_quarantined and
     rows_written (read = duplicate + quarantined + written).
     """
@@ -106,7 +109,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
         (outputs[name].write.mode("errorifexists").partitionBy(STATUS)
          .parquet(os.path.join(run_dir, name)))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs or len(tables))) as pool:
         list(pool.map(write, tables))
     read = None
     for name in tables:

@@ -52,6 +52,12 @@ def test_load_tables_report_and_typed_tables(spark, odd_dir):
     quarantine = read_loaded(spark, run, "results", quarantine=True)
     assert {r[0] for r in quarantine.select("failing_column").distinct().collect()} == {"statusId"}
 
+    # a stopped run (tables written, no report) is never read
+    stopped = os.path.join(target, "99991231T000000000000-stopped0")
+    spark.read.parquet(os.path.join(odd_dir, "races.parquet")).write.parquet(
+        os.path.join(stopped, "races"))
+    assert latest_run(spark, target) == run
+
     # a rerun writes a new run with identical tables
     load_tables(spark, odd_dir, target)
     rerun = latest_run(spark, target)
