@@ -210,6 +210,35 @@ def approx_pitstop_races(pit_stops: DataFrame, lg_k: int = HLL_LG_K,
             .select("lap", F.coalesce("exact", "estimate").cast("bigint").alias("approx_races")))
 
 
+# ---------------------------------------------------------------- lap records
+
+def fastest_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame,
+                        drivers: DataFrame) -> DataFrame:
+    """Fastest timed lap at each circuit in each season, with the driver, race and lap number.
+
+    Only laps of existing races, circuits and drivers count.  The record is
+    the minimum of (milliseconds, driverId, raceId, lap), so ties go to the
+    lowest driverId, then raceId, then lap.  Each car's best lap is found
+    first (map-side), so the per-season pick sees one row per car and race.
+    """
+    best = lap_times.groupBy("raceId", "driverId").agg(
+        F.min(F.struct("milliseconds", "lap")).alias("best"))
+    per_car = (best.join(drivers.select("driverId"), "driverId", "left_semi")
+               .join(races.select("raceId", "year", "circuitId"), "raceId"))
+    record = per_car.groupBy("circuitId", "year").agg(
+        F.min(F.struct(F.col("best.milliseconds").alias("ms"), "driverId", "raceId",
+                       F.col("best.lap").alias("lap"))).alias("r"))
+    return (record.join(F.broadcast(circuits.select("circuitId", F.col("name").alias("circuit_name"))),
+                        "circuitId")
+            .select("circuitId", "circuit_name", "year",
+                    ms_to_seconds("r.ms").alias("fastest_lap_sec"),
+                    F.col("r.driverId").alias("driverId"), F.col("r.raceId").alias("raceId"),
+                    F.col("r.lap").alias("lap"))
+            .join(_names(drivers), "driverId")
+            .select("circuitId", "circuit_name", "year", "fastest_lap_sec", "driverId",
+                    "driver_name", "raceId", "lap"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def run_driver_laptime_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +288,11 @@ def run_approx_pitstop_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_pitstop_races(RaceTables(spark, data_dir).pit_stops)
 
 
+def run_fastest_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RaceTables(spark, data_dir)
+    return fastest_lap_records(t.lap_times, t.races, t.circuits, t.drivers)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DRIVER_LAPTIME_PERFORMANCE_SQL = f"""
@@ -340,3 +374,16 @@ PIT_LAP_HISTOGRAM_SQL = """
 SELECT lap, count(*) AS pitstop_count FROM pit_stops WHERE lap > 1
 GROUP BY lap ORDER BY pitstop_count DESC, lap LIMIT 10
 """
+
+FASTEST_LAP_RECORDS_SQL = f"""
+WITH laps AS (
+  SELECT ra.circuitId, c.name AS circuit_name, ra.year, l.milliseconds, l.driverId,
+         {sql.name()} AS driver_name, l.raceId, l.lap,
+         row_number() OVER (PARTITION BY ra.circuitId, ra.year
+                            ORDER BY l.milliseconds, l.driverId, l.raceId, l.lap) AS rn
+  FROM lap_times l JOIN races ra ON ra.raceId = l.raceId
+  JOIN circuits c ON c.circuitId = ra.circuitId JOIN drivers d ON d.driverId = l.driverId)
+SELECT circuitId, circuit_name, year, {sql.seconds('milliseconds')} AS fastest_lap_sec,
+       driverId, driver_name, raceId, lap
+FROM laps WHERE rn = 1
+"""

@@ -98,6 +98,7 @@ CASES = [
      season_summary.DRIVER_SEASON_SUMMARY_SQL, False),
     ("live_season_points", live_points.run_live_season_points, live_points.LIVE_SEASON_POINTS_SQL,
      False),
+    ("fastest_lap_records", timing.run_fastest_lap_records, timing.FASTEST_LAP_RECORDS_SQL, False),
     ("driver_points_progression", standings.run_driver_points_progression,
      standings.DRIVER_POINTS_PROGRESSION_SQL, False),
     ("standings_consistency", standings.run_standings_consistency,
