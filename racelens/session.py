@@ -10,14 +10,21 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every job in the package relies on: adaptive execution (runtime
-# broadcast choice, partition coalescing, skew splitting), UTC timestamps and
-# ANSI arithmetic so that overflow raises instead of wrapping.
+# broadcast choice, partition coalescing to an advisory size, skew
+# splitting), scan splits sized for large files, UTC timestamps, ANSI
+# arithmetic so that overflow raises instead of wrapping, and an off-heap
+# state store for the streaming job's per-result and per-season state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
