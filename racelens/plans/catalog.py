@@ -10,11 +10,12 @@ failed, after the report is complete.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import championship, constructors, drivers, races, results, timing
-from ..sources.tables import RaceTables
+from ..sources.tables import RAW_SCHEMAS, RaceTables
 
 ViewBuilder = Callable[[RaceTables], DataFrame]
 
@@ -70,20 +71,38 @@ class ViewRegistrationError(RuntimeError):
 
 def register_views(spark: SparkSession, tables: RaceTables,
                    views: dict[str, ViewBuilder] | None = None,
-                   fail_on_error: bool = True) -> DataFrame:
+                   fail_on_error: bool = True, parallel_builds: int = 8) -> DataFrame:
     """Create or replace every view of the catalog and report each, sorted by view_name.
 
     A view counts as created once its plan has been analysed and registered
     (analysis errors such as a missing column surface here).  With
     ``fail_on_error`` the job raises :class:`ViewRegistrationError` after the
-    whole catalog was attempted.
+    whole catalog was attempted.  ``parallel_builds`` plans are built at a
+    time.
     """
+    catalog = views or VIEWS
+    for name in RAW_SCHEMAS:
+        # Create each table's DataFrame once, before the threads share the
+        # accessor; a table that cannot be read fails the views that use it.
+        try:
+            tables.table(name)
+        except Exception:  # reported by each view that reads the table
+            pass
+
+    def build(name: str) -> DataFrame:
+        df = catalog[name](tables)
+        df.schema  # analyse the plan now so that errors are reported per view
+        return df
+
+    # Building and analysing a plan is driver-side work of a fraction of a
+    # second per view; the views are independent, so they are built
+    # concurrently and then registered in catalog order.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_builds, len(catalog)))) as pool:
+        pending = {name: pool.submit(build, name) for name in catalog}
     report = []
-    for name, build in (views or VIEWS).items():
+    for name, future in pending.items():
         try:
-            df = build(tables)
-            df.schema  # analyse the plan now so that errors are reported per view
-            df.createOrReplaceTempView(name)
+            future.result().createOrReplaceTempView(name)
             report.append((name, True, None))
         except Exception as exc:  # each failure is reported, not raised, until the end
             report.append((name, False, f"{type(exc).__name__}: {exc}".strip()[:2000]))

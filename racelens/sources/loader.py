@@ -73,10 +73,13 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
     its parent, null for a clean row.  A null key has no parent and fails.
     """
     fks = foreign_keys(name, df)
-    # Hash-partitioning by the first key lets the de-duplication and that
-    # key's check share one shuffle (both need rows clustered on that key).
-    kept = (df.repartition(fks[0]) if fks else df).dropDuplicates()
-    flagged = kept
+    # Repeats are dropped by an aggregation over all columns: copies collapse
+    # map-side before the shuffle, so a row delivered a million times costs
+    # one shuffled row.  The key checks are separate joins; adaptive
+    # execution broadcasts a parent's key set when it is small and otherwise
+    # splits a hot key (a race or driver holding a large share of the rows)
+    # across tasks, which a shuffle shared with the de-duplication could not.
+    flagged = df.dropDuplicates()
     for c in fks:
         parent = raw[PARENTS[c]]
         keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()

@@ -151,3 +151,15 @@ def test_driver_season_summary_totals_match_inputs(spark, odd_dir):
     starts = con.execute("""SELECT count(*) FROM results r JOIN races USING (raceId)
                             WHERE driverId IN (SELECT driverId FROM drivers)""").fetchone()[0]
     assert df.agg(F.sum("starts")).first()[0] == starts
+
+
+def test_register_views_reports_missing_table(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="racelens-views-")
+    for name in RAW_TABLES:
+        if name != "pit_stops":
+            os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    report = {r["view_name"]: r for r in
+              register_views(spark, RaceTables(spark, folder), fail_on_error=False).collect()}
+    failed = sorted(n for n, r in report.items() if not r["ok"])
+    assert failed == ["driver_pitstop_stats", "pitstop_strategy", "team_pitstop_performance"]
+    assert report["driver_details"]["ok"]
