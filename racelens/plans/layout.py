@@ -3,11 +3,12 @@
 Per-season readers (a season's standings, laps or stops) then prune whole
 folders instead of scanning every file.  Each fact row gets the year of its
 race by a left join (unknown races go to year null); rows and values are not
-changed.  Before writing, rows are range-partitioned on (year, raceId,
-driverId): each writer task receives a contiguous slice of one or two
-seasons, so it writes one or two files instead of one per season it happens
-to see, and a season holding a large share of the rows is cut into as many
-slices as its size needs (the range bounds come from a sample).
+changed.  Before writing, rows are rebalanced on year: adaptive execution
+hash-partitions them by season, merges small seasons into one task and
+splits a season holding a large share of the rows into as many tasks as its
+shuffled size needs, so each writer task writes a few files of a season
+instead of one file per season it happens to see.  Unlike a range
+partitioning, this needs no sampling pass over the input.
 
 Runs are versioned like the loader's: each writes into a new folder and
 commits by writing its report last; nothing is deleted.
@@ -35,9 +36,8 @@ def with_year(facts: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def write_by_year(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    keys = (F.col("year"), F.col("raceId"), F.col("driverId"))
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ranged.write.mode("errorifexists").partitionBy("year").parquet(path)
+    balanced = df.hint("rebalance", partitions, "year") if partitions else df.hint("rebalance", "year")
+    balanced.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def facts_by_season(spark: SparkSession, tables: dict[str, DataFrame], races: DataFrame,
