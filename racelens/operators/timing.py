@@ -218,24 +218,32 @@ def fastest_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
 
     Only laps of existing races, circuits and drivers count.  The record is
     the minimum of (milliseconds, driverId, raceId, lap), so ties go to the
-    lowest driverId, then raceId, then lap.  Each car's best lap is found
-    first (map-side), so the per-season pick sees one row per car and race.
+    lowest driverId, then raceId, then lap.
+
+    Each car's best time is a plain ``min`` (a hash aggregate that combines
+    map-side), so the large table is never sorted.  The record of each
+    circuit and season is picked from those per-car rows, and its lap number
+    is read back from ``lap_times`` by a broadcast join with the records --
+    at most one per circuit (a fixed list) and season.
     """
-    best = lap_times.groupBy("raceId", "driverId").agg(
-        F.min(F.struct("milliseconds", "lap")).alias("best"))
-    per_car = (best.join(drivers.select("driverId"), "driverId", "left_semi")
-               .join(races.select("raceId", "year", "circuitId"), "raceId"))
-    record = per_car.groupBy("circuitId", "year").agg(
-        F.min(F.struct(F.col("best.milliseconds").alias("ms"), "driverId", "raceId",
-                       F.col("best.lap").alias("lap"))).alias("r"))
-    return (record.join(F.broadcast(circuits.select("circuitId", F.col("name").alias("circuit_name"))),
-                        "circuitId")
-            .select("circuitId", "circuit_name", "year",
-                    ms_to_seconds("r.ms").alias("fastest_lap_sec"),
-                    F.col("r.driverId").alias("driverId"), F.col("r.raceId").alias("raceId"),
-                    F.col("r.lap").alias("lap"))
+    best = lap_times.groupBy("raceId", "driverId").agg(F.min("milliseconds").alias("ms"))
+    venues = races.select("raceId", "year", "circuitId").join(
+        F.broadcast(circuits.select("circuitId")), "circuitId", "left_semi")
+    per_car = best.join(drivers.select("driverId"), "driverId", "left_semi").join(venues, "raceId")
+    record = (per_car.groupBy("circuitId", "year")
+              .agg(F.min(F.struct("ms", "driverId", "raceId")).alias("r"))
+              .select("circuitId", "year", F.col("r.ms").alias("milliseconds"),
+                      F.col("r.driverId").alias("driverId"), F.col("r.raceId").alias("raceId")))
+    with_lap = (lap_times.select("raceId", "driverId", "milliseconds", "lap")
+                .join(F.broadcast(record), ["raceId", "driverId", "milliseconds"])
+                .groupBy("circuitId", "year", "milliseconds", "driverId", "raceId")
+                .agg(F.min("lap").alias("lap")))
+    return (with_lap
+            .join(F.broadcast(circuits.select("circuitId", F.col("name").alias("circuit_name"))),
+                  "circuitId")
             .join(_names(drivers), "driverId")
-            .select("circuitId", "circuit_name", "year", "fastest_lap_sec", "driverId",
+            .select("circuitId", "circuit_name", "year",
+                    ms_to_seconds("milliseconds").alias("fastest_lap_sec"), "driverId",
                     "driver_name", "raceId", "lap"))
 
 

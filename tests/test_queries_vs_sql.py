@@ -11,8 +11,8 @@ import os
 
 import pytest
 
-from racelens.operators import (championship, constructors, drivers, races, results, standings,
-                                timing)
+from racelens.operators import (championship, constructors, drivers, leadership, races, results,
+                                standings, timing)
 from racelens.plans import season_summary
 from racelens.streaming import live_points
 
@@ -103,6 +103,8 @@ CASES = [
      standings.DRIVER_POINTS_PROGRESSION_SQL, False),
     ("standings_consistency", standings.run_standings_consistency,
      standings.STANDINGS_CONSISTENCY_SQL, False),
+    ("driver_laps_led", leadership.run_driver_laps_led, leadership.DRIVER_LAPS_LED_SQL, False),
+    ("race_lead_changes", leadership.run_race_lead_changes, leadership.RACE_LEAD_CHANGES_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
