@@ -106,3 +106,4 @@ def test_fastest_lap_record_ties(spark):
     got = [tuple(r) for r in timing.fastest_lap_records(
         table(spark, "lap_times", rows), races_df, circuits, people(spark, [1, 2])).collect()]
     assert got == [(1, "Made-up Ring", 2020, Decimal("80.000"), 1, "F1 S1", 1, 3)]
+

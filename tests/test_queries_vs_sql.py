@@ -105,6 +105,8 @@ CASES = [
      standings.STANDINGS_CONSISTENCY_SQL, False),
     ("driver_laps_led", leadership.run_driver_laps_led, leadership.DRIVER_LAPS_LED_SQL, False),
     ("race_lead_changes", leadership.run_race_lead_changes, leadership.RACE_LEAD_CHANGES_SQL, False),
+    ("constructor_standings_consistency", standings.run_constructor_standings_consistency,
+     standings.CONSTRUCTOR_STANDINGS_CONSISTENCY_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
