@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sql
 from ..functions.columns import (FAILURE_KEYWORDS, FINISHED_STATUS_ID, full_name, half_up_div,
-                                 is_failure, pct)
+                                 is_failure, pct, whole_number)
 from ..sources.tables import RaceTables
 
 
@@ -88,6 +88,27 @@ def top_overtake_races(results: DataFrame, races: DataFrame, n: int = 10) -> Dat
             .orderBy(F.desc("total_overtakes"), "raceId").limit(n))
 
 
+def grid_position_outcomes(results: DataFrame) -> DataFrame:
+    """Per starting slot (grid > 0): starts, wins, podiums, their shares and the mean finish.
+
+    A win is a result with finishing order 1 whose position is the number 1
+    (a classified winner); a podium is a position of 1 to 3.  Every results
+    row counts, repeats and second cars included.  One aggregate over the
+    fact table, keyed by a value with a few dozen slots, combined map-side.
+    """
+    rank = whole_number("position")
+    per_slot = (results.filter(F.col("grid") > 0).groupBy("grid").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if((F.col("positionOrder") == 1) & (rank == 1)).alias("wins"),
+        F.count_if(rank.between(1, 3)).alias("podiums"),
+        F.sum("positionOrder").alias("finish_sum")))
+    return per_slot.select(
+        "grid", "starts", "wins", "podiums",
+        pct("wins", "starts").alias("win_percentage"),
+        pct("podiums", "starts").alias("podium_percentage"),
+        half_up_div("finish_sum", "starts").alias("avg_finish_position"))
+
+
 # ---------------------------------------------------------------- failure rates per circuit
 
 def circuit_dnf_rates(results: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -240,6 +261,10 @@ def run_top_overtake_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_overtake_races(t.results, t.races)
 
 
+def run_grid_position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_position_outcomes(RaceTables(spark, data_dir).results)
+
+
 def run_circuit_dnf_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RaceTables(spark, data_dir)
     return circuit_dnf_rates(t.results, t.races, t.circuits, t.status_codes)
@@ -316,6 +341,20 @@ GROUP BY r.raceId, ra.year, ra.name
 ORDER BY total_overtakes DESC, r.raceId LIMIT 10
 """
 
+GRID_POSITION_OUTCOMES_SQL = f"""
+WITH r AS (SELECT grid, positionOrder, {sql.whole_number('position')} AS rank
+           FROM results WHERE grid > 0),
+g AS (SELECT grid, count(*) AS starts,
+             count(*) FILTER (WHERE positionOrder = 1 AND rank = 1) AS wins,
+             count(*) FILTER (WHERE rank BETWEEN 1 AND 3) AS podiums,
+             sum(positionOrder) AS finish_sum
+      FROM r GROUP BY grid)
+SELECT grid, starts, wins, podiums, {sql.pct('wins', 'starts')} AS win_percentage,
+       {sql.pct('podiums', 'starts')} AS podium_percentage,
+       {sql.half_up('finish_sum', 'starts')} AS avg_finish_position
+FROM g
+"""
+
 CIRCUIT_DNF_RATES_SQL = f"""
 SELECT c.circuitId, c.name AS circuit_name, c.country, count(*) AS total_results,
        count(*) FILTER (WHERE r.statusId IN (SELECT statusId FROM status_codes

@@ -223,3 +223,14 @@ def test_csv_source(spark):
     assert rows[1]["name"] == "Zoë Ring"
     typed = read_csv_table(spark, path, "id bigint, name string, fast_lap_time string")
     assert dict(typed.dtypes)["id"] == "bigint"
+
+
+def test_grid_position_outcomes(spark):
+    rows = [result(1, 1, 1, order=1, grid=1), result(2, 1, 2, order=2, grid=2),
+            result(3, 2, 1, order=3, grid=1), result(4, 2, 2, order=1, grid=2, position="\\N"),
+            result(5, 2, 3, order=2, grid=0)]                  # pit-lane start: no slot
+    got = {r["grid"]: tuple(r)[1:] for r in
+           races.grid_position_outcomes(table(spark, "results", rows)).collect()}
+    # slot 2 has a first place whose position is the marker: not a win, not a podium
+    assert got == {1: (2, 1, 2, D("50.00"), D("100.00"), D("2.00")),
+                   2: (2, 0, 1, D("0.00"), D("50.00"), D("1.50"))}

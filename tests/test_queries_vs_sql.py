@@ -107,6 +107,8 @@ CASES = [
     ("race_lead_changes", leadership.run_race_lead_changes, leadership.RACE_LEAD_CHANGES_SQL, False),
     ("constructor_standings_consistency", standings.run_constructor_standings_consistency,
      standings.CONSTRUCTOR_STANDINGS_CONSISTENCY_SQL, False),
+    ("grid_position_outcomes", races.run_grid_position_outcomes, races.GRID_POSITION_OUTCOMES_SQL,
+     False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
