@@ -78,7 +78,7 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
     # one shuffled row.  The key checks are separate joins; adaptive
     # execution broadcasts a parent's key set when it is small and otherwise
     # splits a hot key (a race or driver holding a large share of the rows)
-    # across tasks, which a shuffle shared with the de-duplication could not.
+    # across tasks.
     flagged = df.dropDuplicates()
     for c in fks:
         parent = raw[PARENTS[c]]
