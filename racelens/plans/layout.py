@@ -8,7 +8,10 @@ hash-partitions them by season, merges small seasons into one task and
 splits a season holding a large share of the rows into as many tasks as its
 shuffled size needs, so each writer task writes a few files of a season
 instead of one file per season it happens to see.  Unlike a range
-partitioning, this needs no sampling pass over the input.
+partitioning, this needs no sampling pass over the input.  The splitting is
+done by adaptive execution (``spark.sql.adaptive.enabled``, set by
+:func:`racelens.session.build_session`); without it the hint is a plain hash
+repartitioning on year.
 
 Runs are versioned like the loader's: each writes into a new folder and
 commits by writing its report last; nothing is deleted.
