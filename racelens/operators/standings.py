@@ -40,19 +40,30 @@ def _season_order(entrant: str = "driverId") -> Window:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def driver_points_progression(results: DataFrame, sprint_results: DataFrame,
-                              races: DataFrame) -> DataFrame:
-    """Per race and driver: points scored there and the running season totals of the series."""
+def _points_progression(results: DataFrame, sprint_results: DataFrame, races: DataFrame,
+                        entrant: str) -> DataFrame:
     calendar = races.select("raceId", "seriesId", "year", "round")
-    per_race = _race_points(results, sprint_results).join(calendar, "raceId").withColumn(
+    per_race = _race_points(results, sprint_results, entrant).join(calendar, "raceId").withColumn(
         "kind", F.lit(0))
-    w = _season_order()
+    w = _season_order(entrant)
     return per_race.select(
-        "raceId", "driverId", "seriesId", "year", "round", "race_points",
+        "raceId", entrant, "seriesId", "year", "round", "race_points",
         F.sum("race_points").over(w).alias("season_points"),
         F.sum("race_wins").over(w).cast("bigint").alias("season_wins"))
 
 
+def driver_points_progression(results: DataFrame, sprint_results: DataFrame,
+                              races: DataFrame) -> DataFrame:
+    """Per race and driver: points scored there and the running season totals of the series."""
+    return _points_progression(results, sprint_results, races, "driverId")
+
+
+def constructor_points_progression(results: DataFrame, sprint_results: DataFrame,
+                                   races: DataFrame) -> DataFrame:
+    """Per race and constructor: points of all its cars there and the running season totals."""
+    return _points_progression(results, sprint_results, races, "constructorId")
+
+
 def _consistency(standings: DataFrame, row_id: str, entrant: str, results: DataFrame,
                  sprint_results: DataFrame, races: DataFrame) -> DataFrame:
     """Published standings rows next to the entrant's totals recomputed as of their round."""
@@ -106,6 +117,11 @@ def run_driver_points_progression(spark: SparkSession, data_dir: str) -> DataFra
     return driver_points_progression(t.results, t.sprint_results, t.races)
 
 
+def run_constructor_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RaceTables(spark, data_dir)
+    return constructor_points_progression(t.results, t.sprint_results, t.races)
+
+
 def run_standings_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RaceTables(spark, data_dir)
     return standings_consistency(t.driver_standings, t.results, t.sprint_results, t.races)
@@ -131,22 +147,27 @@ GROUP BY raceId, {entrant}
 """
 
 
-_PER_RACE = _per_race_sql("driverId")
-
-DRIVER_POINTS_PROGRESSION_SQL = f"""
+def _progression_sql(entrant: str) -> str:
+    return f"""
 WITH p AS (SELECT p.*, ra.seriesId, ra.year, ra.round
-           FROM ({_PER_RACE}) p JOIN races ra ON ra.raceId = p.raceId)
-SELECT a.raceId, a.driverId, a.seriesId, a.year, a.round,
+           FROM ({_per_race_sql(entrant)}) p JOIN races ra ON ra.raceId = p.raceId)
+SELECT a.raceId, a.{entrant}, a.seriesId, a.year, a.round,
        CAST(a.race_points AS DECIMAL(20,2)) AS race_points,
        (SELECT CAST(sum(b.race_points) AS DECIMAL(30,2)) FROM p b
-        WHERE b.seriesId = a.seriesId AND b.year = a.year AND b.driverId = a.driverId
+        WHERE b.seriesId = a.seriesId AND b.year = a.year AND b.{entrant} = a.{entrant}
           AND b.round <= a.round) AS season_points,
        (SELECT CAST(sum(b.race_wins) AS BIGINT) FROM p b
-        WHERE b.seriesId = a.seriesId AND b.year = a.year AND b.driverId = a.driverId
+        WHERE b.seriesId = a.seriesId AND b.year = a.year AND b.{entrant} = a.{entrant}
           AND b.round <= a.round) AS season_wins
 FROM p a
 """
 
+
+DRIVER_POINTS_PROGRESSION_SQL = _progression_sql("driverId")
+
+CONSTRUCTOR_POINTS_PROGRESSION_SQL = _progression_sql("constructorId")
+
+
 def _consistency_sql(table: str, row_id: str, entrant: str) -> str:
     return f"""
 WITH p AS (SELECT p.*, ra.seriesId, ra.year, ra.round

@@ -109,6 +109,8 @@ CASES = [
      standings.CONSTRUCTOR_STANDINGS_CONSISTENCY_SQL, False),
     ("grid_position_outcomes", races.run_grid_position_outcomes, races.GRID_POSITION_OUTCOMES_SQL,
      False),
+    ("constructor_points_progression", standings.run_constructor_points_progression,
+     standings.CONSTRUCTOR_POINTS_PROGRESSION_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -41,3 +41,23 @@ def test_constructor_standings_checked_against_results(spark):
                                                                 races_df).collect()}
     assert got == {100: (Decimal("43.00"), 1, True), 101: (Decimal("43.00"), 1, True),
                    102: (Decimal("48.00"), 1, True), 103: (Decimal("9.00"), 1, False)}
+
+
+def test_constructor_points_progression_runs_per_series(spark):
+    races_df = table(spark, "races", [
+        {"raceId": 1, "seriesId": 1, "year": 2021, "round": 1, "name": "A"},
+        {"raceId": 2, "seriesId": 1, "year": 2021, "round": 2, "name": "B"},
+        {"raceId": 3, "seriesId": 2, "year": 2021, "round": 1, "name": "C"},   # another series
+    ])
+    res = table(spark, "results", [
+        result(1, 1, 10, team=7, order=1, points="25"),
+        result(2, 1, 11, team=7, order=2, points="18"),
+        result(3, 2, 10, team=7, order=3, points="15"),
+        result(4, 3, 10, team=7, order=1, points="9"),
+    ])
+    sprints = table(spark, "sprint_results", [result(5, 2, 11, team=7, order=1, points="8")])
+    got = {r["raceId"]: (r["race_points"], r["season_points"], r["season_wins"])
+           for r in standings.constructor_points_progression(res, sprints, races_df).collect()}
+    assert got == {1: (Decimal("43.00"), Decimal("43.00"), 1),
+                   2: (Decimal("23.00"), Decimal("66.00"), 1),
+                   3: (Decimal("9.00"), Decimal("9.00"), 1)}
