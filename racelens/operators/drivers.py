@@ -260,6 +260,7 @@ def run_driver_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_driver_career_stats_null_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals per driver with an unclassified result read as rank zero."""
     t = RaceTables(spark, data_dir)
     return driver_career_stats(t.results, t.drivers, null_rank="zero")
 

@@ -78,14 +78,17 @@ def summary_stats(races: DataFrame, drivers: DataFrame, constructors: DataFrame,
 # ---------------------------------------------------------------- jobs over a data folder
 
 def run_typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race results with the number text (position, milliseconds, fastest lap) parsed."""
     return typed_results(RaceTables(spark, data_dir).results)
 
 
 def run_typed_sprint_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sprint results with the number text (position, milliseconds, fastest lap) parsed."""
     return typed_results(RaceTables(spark, data_dir).sprint_results)
 
 
 def run_lookup_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each race result would score under the fixed modern scoring table."""
     return result_points(RaceTables(spark, data_dir).results)
 
 
