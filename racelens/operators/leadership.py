@@ -9,14 +9,15 @@ shown in position 1 on the same lap, the lower driverId is taken, so every
 Only the position-1 rows are used (about one row per race and lap, a small
 slice of ``lap_times``, and the filter is pushed into the scan).  They are
 reduced to one leader per (race, lap) by an aggregate that combines map-side,
-so copies and the driver who leads most often never meet in one task.  A lead
-change is found by an equi join of each lap's leader with the leader of the
-lap before -- no window has to order a whole race.
+so copies and the driver who leads most often never meet in one task.  Lead
+changes compare each leader row with the one before it in the same race: a
+window over the leader rows of one race -- at most one row per lap, so its
+size is bounded by the race distance, not by the number of lap rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import sql
@@ -55,13 +56,17 @@ def race_lead_changes(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     change is counted across it.  ``final_leader_id`` leads the last lap
     with a leader.  Races unknown to ``races`` are left out.
     """
-    leaders = lap_leaders(lap_times)
-    before = leaders.select("raceId", (F.col("lap") + 1).alias("lap"),
-                            F.col("leaderId").alias("previous_leader"))
-    compared = leaders.join(before, ["raceId", "lap"], "left")
-    per_race = compared.groupBy("raceId").agg(
+    in_race = Window.partitionBy("raceId").orderBy("lap")
+    leaders = lap_leaders(lap_times).select(
+        "raceId", "lap", "leaderId",
+        F.lag("lap").over(in_race).alias("previous_lap"),
+        F.lag("leaderId").over(in_race).alias("previous_leader"))
+    changed = ((F.col("previous_lap") == F.col("lap") - 1)
+               & (F.col("previous_leader") != F.col("leaderId")))
+    # The rows are already clustered by race, so these aggregates add no shuffle.
+    per_race = leaders.groupBy("raceId").agg(
         F.count(F.lit(1)).alias("laps_with_leader"),
-        F.count_if(F.col("previous_leader") != F.col("leaderId")).alias("lead_changes"),
+        F.count_if(changed).alias("lead_changes"),
         F.count_distinct("leaderId").alias("distinct_leaders"),
         F.max_by("leaderId", "lap").alias("final_leader_id"))
     return (per_race.join(races.select("raceId", "year", F.col("name").alias("race_name")),
