@@ -1 +1 @@
-"""Shared column expressions and reference-SQL fragments."""
+"""Shared column expressions and fragments of the DuckDB check SQL."""

@@ -1,6 +1,6 @@
-"""Fragments for the DuckDB reference SQL that checks each query.
+"""Fragments for the DuckDB SQL that checks each query.
 
-The reference SQL states what a query returns in the plainest form (joins,
+The check SQL states what a query returns in the plainest form (joins,
 GROUP BY, self joins instead of windows where that is clearer).  Rounding is
 written in integer arithmetic so that DuckDB and Spark agree digit for digit.
 """

@@ -149,7 +149,7 @@ def run_close_title_deciders(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_title_deciders(t.constructor_standings, t.races, t.constructors)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _DRIVER_TOTALS = f"""
 SELECT ra.year, r.driverId, {sql.name()} AS driver_name,

@@ -226,7 +226,7 @@ def run_top_driver_constructor_combos(spark: SparkSession, data_dir: str) -> Dat
     return top_driver_constructor_combos(t.results, t.drivers, t.constructors)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _LP = sql.lookup_points("r.positionOrder")
 

@@ -320,7 +320,7 @@ def run_drivers_losing_positions(spark: SparkSession, data_dir: str) -> DataFram
     return drivers_losing_positions(t.results, t.drivers)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _RANK = sql.whole_number("r.position")
 

@@ -87,7 +87,7 @@ def run_race_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_lead_changes(t.lap_times, t.races)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _LEADERS = """
 SELECT raceId, lap, min(driverId) AS leaderId FROM lap_times WHERE position = 1 GROUP BY raceId, lap

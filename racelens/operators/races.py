@@ -297,7 +297,7 @@ def run_sprint_winner_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return sprint_winner_match(t.races, t.sprint_results, t.results, t.drivers, t.constructors)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 RACE_RETIREMENTS_SQL = f"""
 SELECT r.raceId, ra.year, ra.name AS race_name, c.name AS circuit_name,

@@ -105,7 +105,7 @@ def run_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_stats(t.races, t.drivers, t.constructors, t.circuits, t.results)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 def _typed_sql(table: str) -> str:
     return f"""

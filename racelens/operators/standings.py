@@ -133,7 +133,7 @@ def run_constructor_standings_consistency(spark: SparkSession, data_dir: str) ->
                                              t.races)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 def _per_race_sql(entrant: str) -> str:
     return f"""

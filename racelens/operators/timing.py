@@ -301,7 +301,7 @@ def run_fastest_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_lap_records(t.lap_times, t.races, t.circuits, t.drivers)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 DRIVER_LAPTIME_PERFORMANCE_SQL = f"""
 SELECT l.driverId, {sql.name()} AS driver_name, ra.year, count(*) AS total_laps,

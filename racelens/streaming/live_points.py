@@ -119,7 +119,7 @@ def run_live_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_season_points(spark, sink)
 
 
-# Reference SQL (DuckDB) for the final totals over the same rows.
+# Check SQL (DuckDB) for the final totals over the same rows.
 LIVE_SEASON_POINTS_SQL = """
 WITH r AS (SELECT * FROM results QUALIFY row_number() OVER (PARTITION BY resultId) = 1),
 s AS (SELECT * FROM sprint_results QUALIFY row_number() OVER (PARTITION BY resultId) = 1),

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables.
+"""Every query with check SQL gives the same rows as DuckDB over the same tables.
 
 Run over the sf0.01 tables and over the small copy with nulls, repeated rows
 and repeated keys.  Ordered queries are compared in order, the rest as
@@ -18,7 +18,7 @@ from racelens.streaming import live_points
 
 from .conftest import data_root, duck_over, rows_of, sort_key
 
-# (query, job over a data folder, reference SQL, compared in order)
+# (query, job over a data folder, check SQL, compared in order)
 CASES = [
     ("typed_results", results.run_typed_results, results.TYPED_RESULTS_SQL, False),
     ("typed_sprint_results", results.run_typed_sprint_results, results.TYPED_SPRINT_RESULTS_SQL, False),
@@ -117,13 +117,13 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name,job,reference,ordered", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, folder, name, job, reference, ordered):
+@pytest.mark.parametrize("name,job,check_sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_check_sql(spark, folder, name, job, check_sql, ordered):
     path = os.path.join(data_root(), folder)
     df = job(spark, path)
     got = rows_of(df.collect())
     con = duck_over(path)
-    cur = con.execute(reference)
+    cur = con.execute(check_sql)
     want_cols = [d[0] for d in cur.description]
     want = rows_of(cur.fetchall())
     assert df.columns == want_cols
