@@ -93,7 +93,7 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
                           .alias(STATUS))
 
 
-def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet",
+def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "auto",
                 tables: tuple[str, ...] = RAW_TABLES, parallel_jobs: int | None = None) -> DataFrame:
     """Load every raw table of ``source_dir`` into a new committed run under ``target_dir``.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,6 +79,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
     df = df.toDF(*[clean_column_name(c) for c in df.columns])
     if schema is None:
         return df
+    return cast_to_schema(df, schema)
+
+
+def cast_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Text columns cast by name to ``schema``; text that is not a valid value becomes null.
+
+    Columns of the schema missing from ``df`` come out as nulls of their type.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     cols = []
@@ -91,28 +100,54 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def text_schema(name: str) -> StructType:
+    """The raw schema of a table with every column as text, in delivery order."""
+    return StructType.fromDDL(", ".join(f"{f.name} string" for f in raw_schema(name).fields))
+
+
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``"parquet"`` when ``data_dir`` holds ``<name>.parquet``, else ``"csv"``.
+
+    The check lists the path through Spark's reader, so it works on any file
+    system the session can read.
+    """
+    try:
+        spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name, "parquet"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return "csv"
+    return "parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "auto") -> DataFrame:
     """Read one raw table from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``).
 
-    The known raw schema is given to the reader, so no file footers are read
-    to discover it when the plan is built.
+    ``fmt`` is ``"parquet"``, ``"csv"`` or ``"auto"``: the Parquet copy when
+    the folder has one, else the delivered CSV file.  The known raw schema is
+    given to the reader, so no file footers are read to discover it when the
+    plan is built.
     """
+    if fmt == "auto":
+        fmt = table_format(spark, data_dir, name)
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         return read_csv_table(spark, path, raw_schema(name))
-    return spark.read.schema(raw_schema(name)).parquet(path)
+    if fmt == "parquet":
+        return spark.read.schema(raw_schema(name)).parquet(path)
+    raise ValueError(f"fmt must be 'auto', 'parquet' or 'csv', not {fmt!r}")
 
 
 class RaceTables:
     """Lazy accessor for the raw tables of one data folder.
 
-    ``RaceTables(spark, "/data/export").results`` reads ``results.parquet`` on
-    first use.  The DataFrame (a plan, not data) is kept so that file listing
+    ``RaceTables(spark, "/data/export").results`` reads ``results.parquet``
+    (or, without it, ``results.csv``) on first use.  The DataFrame (a plan, not data) is kept so that file listing
     and schema discovery happen once per table; every query still scans the
     files afresh, so Spark prunes columns and pushes filters per query.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "auto"):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt

@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import whole_number
 from ..session import job_dir
-from ..sources.tables import RaceTables, raw_schema, table_path
+from ..sources.tables import (RaceTables, cast_to_schema, raw_schema, table_format,
+                              table_path, text_schema)
 
 TOTALS_SCHEMA = ("year int, driverId bigint, race_points decimal(20,2), "
                  "sprint_points decimal(20,2), total_points decimal(21,2), wins bigint, "
@@ -54,17 +55,23 @@ def season_points_updates(results: DataFrame, sprint_results: DataFrame,
 def start_season_points(spark: SparkSession, results_path: str, sprint_path: str,
                         races: DataFrame, sink_dir: str, checkpoint_dir: str,
                         available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming job over two Parquet file sources; returns the running query.
+                        max_files_per_trigger: int | None = None,
+                        fmt: str = "parquet") -> StreamingQuery:
+    """Start the streaming job over two file sources; returns the running query.
 
     Each source path is a folder that new files arrive in, or a glob pattern
-    (see :func:`single_file_pattern`).
+    (see :func:`single_file_pattern`).  ``fmt`` is ``"parquet"`` or ``"csv"``
+    (delivered files with a header row, columns in delivery order).
     """
     def source(path: str, name: str) -> DataFrame:
-        reader = spark.readStream.schema(raw_schema(name))
+        reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        if fmt == "csv":
+            text = (reader.schema(text_schema(name)).option("header", True).option("quote", '"')
+                    .option("escape", '"').option("encoding", "UTF-8").csv(path))
+            return cast_to_schema(text, raw_schema(name))
+        return reader.schema(raw_schema(name)).parquet(path)
 
     results = source(results_path, "results")
     sprints = source(sprint_path, "sprint_results")
@@ -112,9 +119,10 @@ def run_live_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's results and sprint results to completion; return current totals."""
     work = job_dir(spark, "live_season_points")
     sink, checkpoint = os.path.join(work, "totals"), os.path.join(work, "checkpoint")
-    query = start_season_points(spark, single_file_pattern(table_path(data_dir, "results")),
-                                single_file_pattern(table_path(data_dir, "sprint_results")),
-                                RaceTables(spark, data_dir).races, sink, checkpoint)
+    fmt = table_format(spark, data_dir, "results")
+    query = start_season_points(spark, single_file_pattern(table_path(data_dir, "results", fmt)),
+                                single_file_pattern(table_path(data_dir, "sprint_results", fmt)),
+                                RaceTables(spark, data_dir).races, sink, checkpoint, fmt=fmt)
     query.awaitTermination()
     return current_season_points(spark, sink)
 
