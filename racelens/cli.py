@@ -64,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", help="job name, as printed by 'list'")
-    run.add_argument("data_dir", help="folder holding <table>.parquet (or the delivered <table>.csv) per raw table")
+    run.add_argument("data_dir",
+                     help="folder holding <table>.parquet (or the delivered <table>.csv) per table")
     run.add_argument("--out", help="write the result as CSV files with a header into this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", help="Spark master, for example local[8]; default: from spark-submit")
