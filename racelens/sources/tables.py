@@ -105,19 +105,23 @@ def text_schema(name: str) -> StructType:
     return StructType.fromDDL(", ".join(f"{f.name} string" for f in raw_schema(name).fields))
 
 
-def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
-    """``"parquet"`` when ``data_dir`` holds ``<name>.parquet``, else ``"csv"``.
+def _parquet_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The Parquet copy of a table, or None when the folder has none.
 
-    The check lists the path through Spark's reader, so it works on any file
+    The path is listed through Spark's reader, so this works on any file
     system the session can read.
     """
     try:
-        spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name, "parquet"))
+        return spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name, "parquet"))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return "csv"
-    return "parquet"
+        return None
+
+
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``"parquet"`` when ``data_dir`` holds ``<name>.parquet``, else ``"csv"``."""
+    return "csv" if _parquet_or_none(spark, data_dir, name) is None else "parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "auto") -> DataFrame:
@@ -129,7 +133,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "auto")
     plan is built.
     """
     if fmt == "auto":
-        fmt = table_format(spark, data_dir, name)
+        df = _parquet_or_none(spark, data_dir, name)
+        if df is not None:
+            return df
+        fmt = "csv"
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         return read_csv_table(spark, path, raw_schema(name))
