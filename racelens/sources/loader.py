@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import unmark, whole_number
 from ..session import new_run_id, shared_dir
-from .tables import RAW_TABLES, read_table
+from .tables import RAW_TABLES, RaceTables, read_table
 
 # Foreign-key columns and the parent table whose key they must match.
 PARENTS = {"raceId": "races", "driverId": "drivers", "constructorId": "constructors",
@@ -159,6 +159,24 @@ def read_loaded(spark: SparkSession, run_dir: str, name: str, quarantine: bool =
     return df.filter(F.col(STATUS) == WRITTEN).drop(STATUS, "failing_column")
 
 
+class LoadedTables(RaceTables):
+    """The typed tables of a committed load, for the same operators as the raw tables.
+
+    ``LoadedTables(spark, target_dir)`` reads the latest committed run under
+    ``target_dir`` (or ``run_dir`` when given).  Repeated rows and orphans
+    are gone and number text is typed; the operators read a typed number
+    like the raw text, so every query runs unchanged over the cleaned data.
+    """
+
+    def __init__(self, spark: SparkSession, target_dir: str, run_dir: str | None = None):
+        super().__init__(spark, run_dir or latest_run(spark, target_dir))
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_loaded(self.spark, self.data_dir, name)
+        return self._frames[name]
+
+
 def run_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder's raw tables into a new run of the shared ``racelens/loaded`` folder."""
     return load_tables(spark, data_dir, os.path.join(shared_dir(spark), "racelens", "loaded"))
