@@ -69,3 +69,12 @@ def test_loaded_tables_are_typed(loaded):
     types = dict(tables.results.dtypes)
     assert types["position"] == "int" and types["milliseconds"] == "bigint"
     assert "load_status" not in types and "failing_column" not in types
+
+
+def test_catalog_registers_over_loaded_tables(spark, loaded):
+    from racelens.plans.catalog import VIEWS, register_views
+
+    tables, _ = loaded
+    report = register_views(spark, tables).collect()
+    assert len(report) == len(VIEWS) and all(r["ok"] for r in report)
+    assert spark.sql("SELECT count(*) FROM driver_career_stats").first()[0] > 0
