@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import sql
-from ..functions.columns import MODERN_POINTS, full_name, half_up_div, lookup_points
+from ..functions.columns import (FAILURE_KEYWORDS, MODERN_POINTS, full_name, half_up_div,
+                                 is_failure, lookup_points, pct)
 from ..sources.tables import RaceTables
 
 ALL_YEARS = (1950, 2024)
@@ -145,6 +146,28 @@ def constructor_head_to_head(results: DataFrame, races: DataFrame, constructors:
                      "constructor_B_id"))
 
 
+def constructor_dnf_stats(results: DataFrame, races: DataFrame, status_codes: DataFrame,
+                          constructors: DataFrame,
+                          keywords: Sequence[str] = FAILURE_KEYWORDS) -> DataFrame:
+    """Per constructor and season: results, failure results and their share -- team reliability.
+
+    A failure is a status containing one of ``keywords`` ignoring case, as in
+    the driver failure statistics; results with an unknown status are left
+    out.  Every results row counts, so each car of a team counts.  Rows are
+    reduced per (race, team) before the season is attached.
+    """
+    flags = F.broadcast(status_codes.select("statusId",
+                                            is_failure("status", keywords).alias("failed")))
+    per_race = (results.join(flags, "statusId").groupBy("raceId", "constructorId")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("dnf")))
+    per_season = (per_race.join(races.select("raceId", "year"), "raceId")
+                  .groupBy("constructorId", "year")
+                  .agg(F.sum("n").alias("total_results"), F.sum("dnf").alias("dnf_count")))
+    return per_season.join(_team_names(constructors), "constructorId").select(
+        "constructorId", "constructor_name", "year", "total_results", "dnf_count",
+        pct("dnf_count", "total_results").alias("dnf_percentage"))
+
+
 def _combo_totals(results: DataFrame, drivers: DataFrame, constructors: DataFrame,
                   table: Sequence[int]) -> DataFrame:
     po = F.col("positionOrder")
@@ -216,6 +239,11 @@ def run_constructor_head_to_head(spark: SparkSession, data_dir: str) -> DataFram
     return constructor_head_to_head(t.results, t.races, t.constructors)
 
 
+def run_constructor_dnf_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RaceTables(spark, data_dir)
+    return constructor_dnf_stats(t.results, t.races, t.status_codes, t.constructors)
+
+
 def run_driver_constructor_combos(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RaceTables(spark, data_dir)
     return driver_constructor_combos(t.results, t.drivers, t.constructors)
@@ -300,6 +328,19 @@ FROM ({CONSTRUCTOR_DECADE_POINTS_SQL}) t WHERE decade_rank = 1
 ORDER BY decade, constructorId
 """
 
+CONSTRUCTOR_DNF_STATS_SQL = f"""
+WITH c AS (
+  SELECT r.constructorId, co.name AS constructor_name, ra.year, count(*) AS total_results,
+         count(*) FILTER (WHERE {sql.failure('s.status')}) AS dnf_count
+  FROM results r JOIN status_codes s ON s.statusId = r.statusId
+  JOIN races ra ON ra.raceId = r.raceId
+  JOIN constructors co ON co.constructorId = r.constructorId
+  GROUP BY r.constructorId, co.name, ra.year)
+SELECT constructorId, constructor_name, year, total_results, dnf_count,
+       {sql.pct('dnf_count', 'total_results')} AS dnf_percentage
+FROM c
+"""
+
 CONSTRUCTOR_HEAD_TO_HEAD_SQL = f"""
 WITH s AS (
   SELECT r.constructorId, ra.year, sum({_LP}) AS pts

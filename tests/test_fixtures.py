@@ -234,3 +234,19 @@ def test_grid_position_outcomes(spark):
     # slot 2 has a first place whose position is the marker: not a win, not a podium
     assert got == {1: (2, 1, 2, D("50.00"), D("100.00"), D("2.00")),
                    2: (2, 0, 1, D("0.00"), D("50.00"), D("1.50"))}
+
+
+def test_constructor_reliability_counts_every_car(spark):
+    status = table(spark, "status_codes", [
+        {"statusId": 1, "status": "Finished"}, {"statusId": 2, "status": "GEARBOX"},
+        {"statusId": 3, "status": "Collision"}])
+    races_df = table(spark, "races", [{"raceId": 1, "year": 2001}, {"raceId": 2, "year": 2001},
+                                      {"raceId": 3, "year": 2002}])
+    teams = table(spark, "constructors", [{"constructorId": 5, "name": "Made-up Racing"}])
+    res = table(spark, "results", [
+        result(1, 1, 7, team=5, status=1), result(2, 1, 8, team=5, status=2),
+        result(3, 2, 7, team=5, status=3), result(4, 2, 8, team=5, status=99),  # unknown status
+        result(5, 3, 7, team=5, status=2)])
+    got = {r["year"]: tuple(r)[3:] for r in
+           constructors.constructor_dnf_stats(res, races_df, status, teams).collect()}
+    assert got == {2001: (3, 1, D("33.33")), 2002: (1, 1, D("100.00"))}

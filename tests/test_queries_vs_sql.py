@@ -111,6 +111,8 @@ CASES = [
      False),
     ("constructor_points_progression", standings.run_constructor_points_progression,
      standings.CONSTRUCTOR_POINTS_PROGRESSION_SQL, False),
+    ("constructor_dnf_stats", constructors.run_constructor_dnf_stats,
+     constructors.CONSTRUCTOR_DNF_STATS_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
