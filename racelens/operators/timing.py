@@ -10,11 +10,11 @@ the hot driver's rows never meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import sql
-from ..functions.columns import full_name, mean_seconds, ms_to_seconds
+from ..functions.columns import full_name, half_up_div, mean_seconds, ms_to_seconds
 from ..sources.tables import RaceTables
 
 
@@ -155,6 +155,42 @@ def pit_crew_by_circuit(pit_stops: DataFrame, races: DataFrame, circuits: DataFr
             .orderBy("avg_pit_time_sec", "circuitId", "constructorId"))
 
 
+# ---------------------------------------------------------------- stints
+
+def pit_stop_stints(pit_stops: DataFrame, results: DataFrame, races: DataFrame,
+                    drivers: DataFrame) -> DataFrame:
+    """Per car and race with a pit stop: the stints, in laps, between the start, the stops and the flag.
+
+    A stint ends at a stop's lap; the first starts at lap 0 and the last ends
+    at the race distance of the car -- the largest ``laps`` of its results rows
+    in that race (null without one, and so is every figure that needs it).
+    Repeated stop rows count once.  Stints inside the race come from a window
+    over one car's stops in one race, a handful of rows; the mean stint is
+    the race distance over stops + 1, rounded half-up to 2 places.
+    """
+    stops = pit_stops.groupBy("raceId", "driverId", "stop").agg(F.min("lap").alias("lap"))
+    in_car = Window.partitionBy("raceId", "driverId").orderBy("stop")
+    stints = stops.withColumn("stint", F.col("lap") - F.coalesce(F.lag("lap").over(in_car), F.lit(0)))
+    per_car = stints.groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("pit_stops"),
+        F.min_by("stint", "stop").alias("first_stint_laps"),
+        F.max_by("lap", "stop").alias("last_stop_lap"),
+        F.max("stint").alias("longest_before_flag"),
+        F.min("stint").alias("shortest_before_flag"))
+    distance = results.groupBy("raceId", "driverId").agg(F.max("laps").alias("race_laps"))
+    final = F.col("race_laps") - F.col("last_stop_lap")
+    return (per_car.join(distance, ["raceId", "driverId"], "left")
+            .join(races.select("raceId", "year"), "raceId")
+            .join(_names(drivers), "driverId")
+            .select("raceId", "year", "driverId", "driver_name", "pit_stops", "race_laps",
+                    "first_stint_laps", final.alias("final_stint_laps"),
+                    F.when(final.isNotNull(), F.greatest("longest_before_flag", final))
+                    .alias("longest_stint_laps"),
+                    F.when(final.isNotNull(), F.least("shortest_before_flag", final))
+                    .alias("shortest_stint_laps"),
+                    half_up_div("race_laps", F.col("pit_stops") + 1).alias("avg_stint_laps")))
+
+
 # ---------------------------------------------------------------- pit stops per lap
 
 def _per_lap_race(pit_stops: DataFrame) -> DataFrame:
@@ -284,6 +320,11 @@ def run_pit_crew_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pit_crew_by_circuit(t.pit_stops, t.races, t.circuits, t.results, t.constructors)
 
 
+def run_pit_stop_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RaceTables(spark, data_dir)
+    return pit_stop_stints(t.pit_stops, t.results, t.races, t.drivers)
+
+
 def run_pitstop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return pitstop_strategy(RaceTables(spark, data_dir).pit_stops)
 
@@ -395,3 +436,22 @@ SELECT circuitId, circuit_name, year, {sql.seconds('milliseconds')} AS fastest_l
        driverId, driver_name, raceId, lap
 FROM laps WHERE rn = 1
 """
+
+PIT_STOP_STINTS_SQL = f"""
+WITH s AS (SELECT raceId, driverId, stop, min(lap) AS lap FROM pit_stops GROUP BY raceId, driverId, stop),
+st AS (SELECT *, lap - coalesce(lag(lap) OVER (PARTITION BY raceId, driverId ORDER BY stop), 0) AS stint
+       FROM s),
+c AS (SELECT raceId, driverId, count(*) AS pit_stops, arg_min(stint, stop) AS first_stint,
+             arg_max(lap, stop) AS last_lap, max(stint) AS longest, min(stint) AS shortest
+      FROM st GROUP BY raceId, driverId),
+d AS (SELECT raceId, driverId, max(laps) AS race_laps FROM results GROUP BY raceId, driverId)
+SELECT c.raceId, ra.year, c.driverId, {sql.name('d2')} AS driver_name, c.pit_stops, d.race_laps,
+       c.first_stint AS first_stint_laps, d.race_laps - c.last_lap AS final_stint_laps,
+       CASE WHEN d.race_laps IS NOT NULL
+            THEN greatest(c.longest, d.race_laps - c.last_lap) END AS longest_stint_laps,
+       CASE WHEN d.race_laps IS NOT NULL
+            THEN least(c.shortest, d.race_laps - c.last_lap) END AS shortest_stint_laps,
+       {sql.half_up('d.race_laps', 'c.pit_stops + 1')} AS avg_stint_laps
+FROM c LEFT JOIN d ON d.raceId = c.raceId AND d.driverId = c.driverId
+JOIN races ra ON ra.raceId = c.raceId JOIN drivers d2 ON d2.driverId = c.driverId
+"""

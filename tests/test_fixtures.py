@@ -250,3 +250,24 @@ def test_constructor_reliability_counts_every_car(spark):
     got = {r["year"]: tuple(r)[3:] for r in
            constructors.constructor_dnf_stats(res, races_df, status, teams).collect()}
     assert got == {2001: (3, 1, D("33.33")), 2002: (1, 1, D("100.00"))}
+
+
+def test_pit_stop_stints(spark):
+    def stop(race, driver, n, lap_no):
+        return {"raceId": race, "driverId": driver, "stop": n, "lap": lap_no, "time": "14:00:00",
+                "duration": "22.000", "milliseconds": 22000}
+
+    stops = table(spark, "pit_stops", [
+        stop(1, 7, 1, 10), stop(1, 7, 2, 25), stop(1, 7, 2, 25),   # a repeated stop row
+        stop(1, 8, 1, 20),                                          # two results rows: 52 laps
+        stop(2, 7, 1, 5),                                           # no results row
+        stop(1, 9, 1, 3)])                                          # unknown driver
+    res = table(spark, "results", [
+        dict(result(1, 1, 7), laps=50), dict(result(2, 1, 8), laps=30),
+        dict(result(3, 1, 8, order=20), laps=52)])
+    races_df = table(spark, "races", [{"raceId": 1, "year": 2020}, {"raceId": 2, "year": 2020}])
+    got = {(r["raceId"], r["driverId"]): tuple(r)[4:] for r in
+           timing.pit_stop_stints(stops, res, races_df, people(spark, [7, 8])).collect()}
+    assert got == {(1, 7): (2, 50, 10, 25, 25, 10, D("16.67")),
+                   (1, 8): (1, 52, 20, 32, 32, 20, D("26.00")),
+                   (2, 7): (1, None, 5, None, None, None, None)}

@@ -113,6 +113,7 @@ CASES = [
      standings.CONSTRUCTOR_POINTS_PROGRESSION_SQL, False),
     ("constructor_dnf_stats", constructors.run_constructor_dnf_stats,
      constructors.CONSTRUCTOR_DNF_STATS_SQL, False),
+    ("pit_stop_stints", timing.run_pit_stop_stints, timing.PIT_STOP_STINTS_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
