@@ -37,8 +37,9 @@ def driver_career_stats(results: DataFrame, drivers: DataFrame,
 
     ``null_rank="exclude"``: an unclassified result (position marker) is no
     place.  ``null_rank="zero"``: it reads as rank 0, which counts as a podium
-    and a points finish but never a win -- the reading the historical exports
-    used.  Ordered by wins descending, then driverId.
+    and a points finish but never a win -- the reading of career tables that
+    compare the text position with numbers directly.  Ordered by wins
+    descending, then driverId.
     """
     rank = whole_number("position")
     if null_rank == "zero":
