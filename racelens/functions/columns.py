@@ -44,6 +44,15 @@ def whole_number(c: str | Column, type_: str = "int") -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_))
 
 
+def classified_win(order: str | Column = "positionOrder",
+                   position: str | Column = "position") -> Column:
+    """True for a race win -- finishing order 1 and a position that is the number 1.
+
+    Never null: an unclassified first place (position marker) is not a win.
+    """
+    return F.coalesce((col(order) == 1) & (whole_number(position) == 1), F.lit(False))
+
+
 def unmark(c: str | Column) -> Column:
     """A text column with the null marker turned into null."""
     c = col(c)

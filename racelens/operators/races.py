@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import sql
-from ..functions.columns import (FAILURE_KEYWORDS, FINISHED_STATUS_ID, full_name, half_up_div,
-                                 is_failure, pct, whole_number)
+from ..functions.columns import (FAILURE_KEYWORDS, FINISHED_STATUS_ID, classified_win, full_name,
+                                 half_up_div, is_failure, pct, whole_number)
 from ..sources.tables import RaceTables
 
 
@@ -99,7 +99,7 @@ def grid_position_outcomes(results: DataFrame) -> DataFrame:
     rank = whole_number("position")
     per_slot = (results.filter(F.col("grid") > 0).groupBy("grid").agg(
         F.count(F.lit(1)).alias("starts"),
-        F.count_if((F.col("positionOrder") == 1) & (rank == 1)).alias("wins"),
+        F.count_if(classified_win()).alias("wins"),
         F.count_if(rank.between(1, 3)).alias("podiums"),
         F.sum("positionOrder").alias("finish_sum")))
     return per_slot.select(

@@ -20,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import whole_number
+from ..functions.columns import classified_win
 from ..sources.tables import RaceTables
 
 
 def _race_points(results: DataFrame, sprint_results: DataFrame,
                  entrant: str = "driverId") -> DataFrame:
     """(raceId, entrant) -> points scored in the race and its sprint, and race wins."""
-    win = ((F.col("positionOrder") == 1) & (whole_number("position") == 1)).cast("int")
+    win = classified_win().cast("int")
     race = results.select("raceId", entrant, "points", win.alias("win"))
     sprint = sprint_results.select("raceId", entrant, "points", F.lit(0).alias("win"))
     return (race.unionByName(sprint).groupBy("raceId", entrant)

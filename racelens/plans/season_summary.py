@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import sql
-from ..functions.columns import full_name, mean_seconds, whole_number
+from ..functions.columns import classified_win, full_name, mean_seconds
 from ..sources.tables import RaceTables
 
 
@@ -27,7 +27,7 @@ def driver_season_summary(results: DataFrame, races: DataFrame, drivers: DataFra
     Only (driver, year) pairs with results appear; laps and stops default to
     0 when the driver has none that season, the mean lap to null.
     """
-    win = (F.col("positionOrder") == 1) & (whole_number("position") == 1)
+    win = classified_win()
     starts = (results.join(races.select("raceId", "year"), "raceId")
               .groupBy("driverId", "year").agg(
                   F.count(F.lit(1)).alias("starts"), F.sum("points").alias("points"),

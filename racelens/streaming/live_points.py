@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import whole_number
+from ..functions.columns import classified_win
 from ..session import job_dir
 from ..sources.tables import (RaceTables, cast_to_schema, raw_schema, table_format,
                               table_path, text_schema)
@@ -37,7 +37,7 @@ def season_points_updates(results: DataFrame, sprint_results: DataFrame,
                           races: DataFrame) -> DataFrame:
     """Streaming (year, driverId) totals over deduplicated race and sprint results."""
     zero = F.lit(0).cast("decimal(10,2)")
-    win = ((F.col("positionOrder") == 1) & (whole_number("position") == 1)).cast("int")
+    win = classified_win().cast("int")
     race_rows = results.dropDuplicates(["resultId"]).select(
         "raceId", "driverId", F.col("points").alias("race_points"),
         zero.alias("sprint_points"), win.alias("win"))

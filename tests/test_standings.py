@@ -8,6 +8,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from racelens.operators import standings
+from racelens.streaming import live_points
 
 from .test_fixtures import result, table
 
@@ -61,3 +62,15 @@ def test_constructor_points_progression_runs_per_series(spark):
     assert got == {1: (Decimal("43.00"), Decimal("43.00"), 1),
                    2: (Decimal("23.00"), Decimal("66.00"), 1),
                    3: (Decimal("9.00"), Decimal("9.00"), 1)}
+
+
+def test_unclassified_first_place_is_no_win_not_null(spark):
+    races_df = table(spark, "races", [
+        {"raceId": 1, "seriesId": 1, "year": 2006, "round": 1, "name": "A"}])
+    # the only result of driver 3: first in the finishing order but not classified
+    res = table(spark, "results", [result(1, 1, 3, order=1, position="\\N", points="0")])
+    sprints = table(spark, "sprint_results", [])
+    progression = standings.driver_points_progression(res, sprints, races_df).first()
+    assert (progression["season_points"], progression["season_wins"]) == (Decimal("0.00"), 0)
+    totals = live_points.batch_season_points(res, sprints, races_df).first()
+    assert totals["wins"] == 0
