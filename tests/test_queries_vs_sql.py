@@ -1,8 +1,8 @@
 """Every query with check SQL gives the same rows as DuckDB over the same tables.
 
-Run over the sf0.01 tables and over the small copy with nulls, repeated rows
-and repeated keys.  Ordered queries are compared in order, the rest as
-multisets.
+Run over the sf0.01 and sf0.1 tables and over the small copy with nulls,
+repeated rows and repeated keys.  Ordered queries are compared in order, the
+rest as multisets.
 """
 
 from __future__ import annotations
@@ -116,7 +116,8 @@ CASES = [
     ("pit_stop_stints", timing.run_pit_stop_stints, timing.PIT_STOP_STINTS_SQL, False),
 ]
 
-FOLDERS = ["sf0.01", "odd"]
+# sf0.1 holds rare rows the smaller copies lack (an unclassified first place, for one).
+FOLDERS = ["sf0.01", "odd", "sf0.1"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
