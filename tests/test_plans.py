@@ -1,7 +1,8 @@
 """Plan shapes the operators rely on at scale, read from ``explain("formatted")``.
 
 The lap table is the largest and is never sorted for an aggregation: the
-first aggregate above every scan of it must be a hash aggregate.
+first aggregate above every scan of it must be a hash aggregate.  The loader
+combines repeated rows before its first shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import pytest
 
 from racelens.operators import leadership, timing
 from racelens.plans import season_summary
+from racelens.sources.loader import flag_orphans
+from racelens.sources.tables import RAW_TABLES, read_table
 
 from .conftest import data_root
 
@@ -76,3 +79,28 @@ def test_lead_changes_push_the_position_filter(spark, capsys):
     text = formatted_plan(leadership.run_race_lead_changes(
         spark, os.path.join(data_root(), "odd")), capsys)
     assert "EqualTo(position,1)" in text
+
+
+def nodes_up_to_first_aggregate(nodes, index: int) -> list[str]:
+    """Names of the nodes from a leaf up to (and including) its first aggregate ancestor."""
+    depth, path = nodes[index][0], []
+    for d, name, _ in reversed(nodes[:index]):
+        if d < depth:
+            depth = d
+            path.append(name)
+            if name.endswith("Aggregate"):
+                break
+    return path
+
+
+def test_loader_combines_copies_before_the_shuffle(spark, capsys):
+    folder = os.path.join(data_root(), "odd")
+    raw = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    text = formatted_plan(flag_orphans("lap_times", raw["lap_times"], raw), capsys)
+    nodes = plan_nodes(text)
+    lap_scans = [i for i, (_, name, node_id) in enumerate(nodes)
+                 if name == "Scan parquet" and "lap_times" in scanned_file(text, node_id)]
+    assert lap_scans
+    for i in lap_scans:
+        path = nodes_up_to_first_aggregate(nodes, i)
+        assert path[-1] == "HashAggregate" and "Exchange" not in path
