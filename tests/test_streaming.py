@@ -1,4 +1,4 @@
-"""Streaming season points: staged deliveries, re-delivered ids, late rows, restart."""
+"""Streaming season points: staged deliveries, re-delivered ids, late rows, restart, a running query."""
 
 from __future__ import annotations
 
@@ -42,3 +42,26 @@ def test_stream_resumes_without_double_counting(spark):
     got = rows_of(current_season_points(spark, sink).collect())
     want = rows_of(duck_over(src).execute(LIVE_SEASON_POINTS_SQL).fetchall())
     assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
+
+
+def test_running_stream_picks_up_new_files(spark):
+    src = os.path.join(data_root(), "odd")
+    t = RaceTables(spark, src)
+    work = tempfile.mkdtemp(prefix="racelens-live-")
+    res_dir, spr_dir = os.path.join(work, "results"), os.path.join(work, "sprints")
+    sink, ckpt = os.path.join(work, "totals"), os.path.join(work, "checkpoint")
+    first = t.results.filter(F.col("resultId") % 2 == 0)
+    second = t.results.filter(F.col("resultId") % 2 == 1)
+    first.write.parquet(res_dir)
+    t.sprint_results.write.parquet(spr_dir)
+    query = start_season_points(spark, res_dir, spr_dir, t.races, sink, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        # a later delivery lands in the same folder while the query runs
+        second.write.mode("append").parquet(res_dir)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rows_of(current_season_points(spark, sink).collect())
+    want = rows_of(duck_over(src).execute(LIVE_SEASON_POINTS_SQL).fetchall())
+    assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
