@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from racelens.llm.common import let, packed, read, stored, words
 
 MIN_WORDS = 5
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BATCH_WORDS = 1_000_000
 
 
 def _row_hash(doc_id: str, text: str) -> Column:
@@ -57,24 +61,30 @@ def _halves(found: Column) -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """``(key, id, whole)``: per line the hash of each variant.
+    """``(key, gap, id)``: per line the hash of the words left when the one at ``gap`` is deleted, and at gap -1 of all words.
 
-    A variant is hashed with the place of its deleted word, which finds changed words, and
-    without it, which meets the ``whole`` shorter line when a word was added.
+    The hash of a sequence is the sum of its words' hashes times powers of an odd number, so
+    that sums of the words before and behind a gap give each variant without walking the line again.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for id_, text in zip(batch.column("id").to_pylist(), batch.column("line").to_pylist()):
-                found = text.encode().split()
-                left = [b" ".join(found[:i] + found[i + 1:]) for i in range(len(found))]
-                keys = [digest(b" ".join(found)), *map(digest, left), *(digest(v, i + 1) for i, v in enumerate(left))]
-                n = len(left)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k - (1 << 63) for k in keys], pa.int64()), pa.array([id_] * len(keys), pa.int64()),
-                     pa.array([0] + [1] * n + [2] * n, pa.int32())], ["key", "id", "kind"])
-
-    return lines.select("id", "line").mapInArrow(run, "key bigint, id bigint, kind int")
+            found, size = [], 0
+            for id_, line in zip(batch.column("id").to_pylist(), batch.column("line").to_pylist()):
+                hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in line.encode().split()], np.uint64)
+                powers = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
+                sums = np.cumsum(hashes * powers)
+                behind = (sums[-1] - sums) * _INVERSE
+                before = np.concatenate([np.zeros(1, np.uint64), sums[:-1]])
+                found.append((np.concatenate([sums[-1:], before + behind]).view(np.int64),
+                              np.arange(-1, len(hashes), dtype=np.int32), np.full(len(hashes) + 1, id_)))
+                size += len(hashes)
+                if size > _BATCH_WORDS:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "gap", "id"])
+                    found, size = [], 0
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "gap", "id"])
+
+    return lines.select("id", "line").mapInArrow(run, "key bigint, gap int, id bigint")
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -110,11 +120,11 @@ def _candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """Places of lines within one word of an earlier one, among ``lines(id, at, line)``."""
     variants = _variants(lines)
-    changed = variants.where("kind = 2").select("key", "id")
-    earliest = changed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = changed.join(earliest, "key").where("id > first").select("id", "first")
-    whole = variants.where("kind = 0").select("key", F.col("id").alias("other"))
-    grown = variants.where("kind = 1").join(whole, "key").select(
+    changed = variants.where("gap >= 0")
+    earliest = changed.groupBy("key", "gap").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    pairs = changed.join(earliest, ["key", "gap"]).where("id > first").select("id", "first")
+    whole = variants.where("gap < 0").select("key", F.col("id").alias("other"))
+    grown = changed.join(whole, "key").select(
         F.greatest("id", "other").alias("id"), F.least("id", "other").alias("first"))
     found = pairs.unionAll(grown).distinct()
     texts = lines.select("id", "at", words(F.col("line")).alias("words"))
