@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelens.llm.common import packed, read
-from racelens.llm.word_tokens import END, WordEncoder, WordSplitter, default_tokenizer, tokenizer_json
+from racelens.llm.word_tokens import END, STAND_IN, WordEncoder, WordSplitter, default_tokenizer, tokenizer_json
 
 
 class PairIndexBpe:
@@ -33,7 +33,8 @@ class PairIndexBpe:
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
         self._first, self._second = first, second
-        self._char = {token: id_ for token, id_ in vocab.items() if len(token.removesuffix(END)) == 1}
+        self._byte = np.array([vocab[STAND_IN[b]] for b in range(255)] + [-1], np.int64)
+        self._last_byte = np.array([vocab[STAND_IN[b] + END] for b in range(255)] + [-1], np.int64)
         # Merges after which a pair of lower rank, or the same pair shifted by one, can turn up next to them.
         soonest = np.full(max(vocab.values()) + 1, len(pairs))
         np.minimum.at(soonest, first, np.arange(len(pairs)))
@@ -50,12 +51,13 @@ class PairIndexBpe:
         """Packed ids of each piece; within a piece the lowest rank goes first, then the leftmost place."""
         if not pieces:
             return []
-        char, lengths = self._char, np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-        ends = np.cumsum(lengths)
-        # Pieces stand one after another, each closed by -1; a merged symbol leaves -2 where its second part was.
-        symbols = np.fromiter((id_ for piece in pieces for id_ in (*map(char.__getitem__, piece), -1)), np.int64, ends[-1])
-        symbols[ends - 2] = [char[piece[-1] + END] for piece in pieces]
-        owner = np.repeat(np.arange(len(pieces)), lengths)
+        # Pieces stand one after another, each closed by -1 (UTF-8 has no byte 255); a merged symbol leaves -2
+        # where its second part was.
+        data = np.frombuffer(b"\xff".join(map(str.encode, pieces)) + b"\xff", np.uint8)
+        ends = np.flatnonzero(data == 255) + 1
+        symbols = self._byte[data]
+        symbols[ends - 2] = self._last_byte[data[ends - 2]]
+        owner = np.repeat(np.arange(len(pieces)), np.diff(ends, prepend=0))
         following, previous = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
         following[-1] = -1
         places: defaultdict[int, list[np.ndarray]] = defaultdict(list)

@@ -79,8 +79,7 @@ _GAP = b"\xff" * 4
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
-    ``encode_pieces`` gives the ids of many different pieces at once, each piece
-    written with one character per byte (``STAND_IN``).
+    ``encode_pieces`` gives the ids of many different pieces at once.
     """
 
     def __init__(self, splitter: WordSplitter, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
@@ -107,8 +106,7 @@ class WordEncoder:
         for _, text in other:
             pieces += [" ", *self._splitter.other(text)]
         new = list(set(pieces).difference(self._pieces))
-        shown = [p if p.isalpha() and p.isascii() else p.encode().decode("latin-1").translate(STAND_IN) for p in new]
-        self._pieces.update(zip(new, self._encode(shown), strict=True))
+        self._pieces.update(zip(new, self._encode(new), strict=True))
         # No id has four bytes of 255, so the gaps between words split the ids again.
         ids = b"".join(map(self._pieces.__getitem__, pieces)).split(_GAP)
         if not plain:
