@@ -107,8 +107,3 @@ def mean_seconds(sum_ms: str | Column, count: str | Column) -> Column:
 def ms_to_seconds(ms: str | Column) -> Column:
     """Whole milliseconds as seconds, decimal(20,3) (exact)."""
     return (col(ms).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(20,3)")
-
-
-def existing(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is present in ``parent`` (a left semi join)."""
-    return df.join(parent.select(key), key, "left_semi")

@@ -67,7 +67,7 @@ def _final_constructor_standings(constructor_standings: DataFrame, races: DataFr
                                  constructors: DataFrame) -> DataFrame:
     """Standings rows at each year's last race for existing constructors, numbered by points."""
     last = season_last_races(races)
-    final = (constructor_standings.join(last, constructor_standings["raceId"] == last["last_raceId"])
+    final = (constructor_standings.join(F.broadcast(last), constructor_standings["raceId"] == last["last_raceId"])
              .join(F.broadcast(constructors.select("constructorId",
                                                    F.col("name").alias("constructor_name"))),
                    "constructorId"))
@@ -80,7 +80,7 @@ def back_to_back_constructor_titles(constructor_standings: DataFrame, races: Dat
     """Constructors first in the final published standings of a season and of the one before."""
     last = season_last_races(races)
     titles = (constructor_standings.filter(F.col("position") == 1)
-              .join(last, constructor_standings["raceId"] == last["last_raceId"])
+              .join(F.broadcast(last), constructor_standings["raceId"] == last["last_raceId"])
               .select("year", "constructorId"))
     previous = titles.select((F.col("year") + 1).alias("year"), "constructorId")
     return (titles.join(previous, ["year", "constructorId"], "left_semi")

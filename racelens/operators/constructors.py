@@ -78,8 +78,9 @@ def top_avg_points_per_race(results: DataFrame, races: DataFrame, constructors:
                             table: Sequence[int] = MODERN_POINTS) -> DataFrame:
     """The ``n`` constructors with the highest mean over their seasons of points per race held.
 
-    Each season's rate is kept unrounded (decimal, 18 places) and only the
-    mean across seasons is rounded half-up to 2 places.
+    The mean across seasons is rounded half-up to 2 places.  Season rates are
+    kept to 18 places; rounding their mean to 15 first undoes what they lack, so that
+    a mean of exactly 0.125 gives 0.13.
     """
     rate = (F.col("total_points").cast("decimal(20,0)")
             / F.col("race_count").cast("decimal(19,0)"))
@@ -87,7 +88,7 @@ def top_avg_points_per_race(results: DataFrame, races: DataFrame, constructors:
                 .groupBy("constructorId").agg(F.avg(rate).alias("mean_rate")))
     return (per_team.join(_team_names(constructors), "constructorId")
             .select("constructorId", "constructor_name",
-                    F.round("mean_rate", 2).cast("decimal(20,2)").alias("avg_points_across_seasons"))
+                    F.round(F.round("mean_rate", 15), 2).cast("decimal(20,2)").alias("avg_points_across_seasons"))
             .orderBy(F.desc("avg_points_across_seasons"), "constructorId").limit(n))
 
 
@@ -299,7 +300,7 @@ WITH rate AS (
           + n.race_count) // (2 * n.race_count) AS v
   FROM ({_SEASON_TOTALS}) s JOIN ({_RACE_COUNT}) n ON n.year = s.year)
 SELECT r.constructorId, c.name AS constructor_name,
-       {sql.half_up('sum(r.v)', 'count(*) * CAST(1000000000000000000 AS HUGEINT)')}
+       {sql.half_up('(2 * sum(r.v) + 1000 * count(*)) // (2000 * count(*))', 'CAST(1000000000000000 AS HUGEINT)')}
          AS avg_points_across_seasons
 FROM rate r JOIN constructors c ON c.constructorId = r.constructorId
 GROUP BY r.constructorId, c.name

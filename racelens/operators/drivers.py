@@ -84,7 +84,7 @@ def driver_yearly_progression(driver_standings: DataFrame, races: DataFrame, dri
                               since: int = 2010) -> DataFrame:
     """Published points and rank of each driver after the last race of every season >= ``since``."""
     last = season_last_races(races).filter(F.col("year") >= since)
-    final = driver_standings.join(last, driver_standings["raceId"] == last["last_raceId"])
+    final = driver_standings.join(F.broadcast(last), driver_standings["raceId"] == last["last_raceId"])
     return (final.join(_names(drivers), "driverId")
             .select("driverStandingsId", "driverId", "driver_name", "year", "points",
                     F.col("position").alias("final_rank"))

@@ -221,33 +221,27 @@ def pit_lap_histogram(pit_stops: DataFrame, n: int = 10) -> DataFrame:
 
 # Log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
 HLL_LG_K = 14
-# Laps whose estimate is below this are recounted exactly.
-EXACT_BELOW = 128
 
 
-def approx_pitstop_races(pit_stops: DataFrame, lg_k: int = HLL_LG_K,
-                         exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_pitstop_races(pit_stops: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct races with a timed stop on each lap after the first.
 
     Each lap keeps a mergeable HLL sketch of raceIds (built map-side, merged
     after the shuffle), so the cost per lap is fixed however many stops it
-    has.  Laps whose estimate is below ``exact_below`` -- where a relative
-    error would be a visible miscount -- are recounted exactly over their own
-    rows only; the list of such laps is bounded by the number of lap numbers
-    and is broadcast.
+    has.  A sketch this large keeps up to some hundred different races as they
+    are, so small counts come out exact.
     """
     rows = _timed(pit_stops).filter(F.col("lap") > 1).select("lap", "raceId")
-    sketch = rows.groupBy("lap").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("raceId", lg_k)).alias("estimate"))
-    small = sketch.filter(F.col("estimate") < exact_below).select("lap")
-    exact = (rows.join(F.broadcast(small), "lap", "left_semi").distinct()
-             .groupBy("lap").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketch.join(exact, "lap", "left")
-            .select("lap", F.coalesce("exact", "estimate").cast("bigint").alias("approx_races")))
+    return rows.groupBy("lap").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("raceId", lg_k)).cast("bigint").alias("approx_races"))
 
 
 # ---------------------------------------------------------------- lap records
 
+# Factor that leaves room for any lap number behind a time.
+LAP_NUMBERS = 1 << 31
+
+
 def fastest_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame,
                         drivers: DataFrame) -> DataFrame:
     """Fastest timed lap at each circuit in each season, with the driver, race and lap number.
@@ -256,25 +250,23 @@ def fastest_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
     the minimum of (milliseconds, driverId, raceId, lap), so ties go to the
     lowest driverId, then raceId, then lap.
 
-    Each car's best time is a plain ``min`` (a hash aggregate that combines
-    map-side), so the large table is never sorted.  The record of each
-    circuit and season is picked from those per-car rows, and its lap number
-    is read back from ``lap_times`` by a broadcast join with the records --
-    at most one per circuit (a fixed list) and season.
+    Time and lap number are packed into one whole number, so each car's best
+    lap is a plain ``min`` (a hash aggregate that combines map-side): the large
+    table is read once and never sorted.
     """
-    best = lap_times.groupBy("raceId", "driverId").agg(F.min("milliseconds").alias("ms"))
+    packed = F.col("milliseconds") * LAP_NUMBERS + F.col("lap")
+    best = (lap_times.groupBy("raceId", "driverId").agg(F.min(packed).alias("best")).filter("best IS NOT NULL")
+            .select("raceId", "driverId", F.shiftright("best", 31).alias("ms"),
+                    (F.col("best") % LAP_NUMBERS).cast("int").alias("lap")))
     venues = races.select("raceId", "year", "circuitId").join(
         F.broadcast(circuits.select("circuitId")), "circuitId", "left_semi")
     per_car = best.join(drivers.select("driverId"), "driverId", "left_semi").join(venues, "raceId")
     record = (per_car.groupBy("circuitId", "year")
-              .agg(F.min(F.struct("ms", "driverId", "raceId")).alias("r"))
+              .agg(F.min(F.struct("ms", "driverId", "raceId", "lap")).alias("r"))
               .select("circuitId", "year", F.col("r.ms").alias("milliseconds"),
-                      F.col("r.driverId").alias("driverId"), F.col("r.raceId").alias("raceId")))
-    with_lap = (lap_times.select("raceId", "driverId", "milliseconds", "lap")
-                .join(F.broadcast(record), ["raceId", "driverId", "milliseconds"])
-                .groupBy("circuitId", "year", "milliseconds", "driverId", "raceId")
-                .agg(F.min("lap").alias("lap")))
-    return (with_lap
+                      F.col("r.driverId").alias("driverId"), F.col("r.raceId").alias("raceId"),
+                      F.col("r.lap").alias("lap")))
+    return (record
             .join(F.broadcast(circuits.select("circuitId", F.col("name").alias("circuit_name"))),
                   "circuitId")
             .join(_names(drivers), "driverId")

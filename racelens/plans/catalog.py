@@ -66,7 +66,14 @@ REPORT_SCHEMA = "view_name string, ok boolean, error string"
 
 
 class ViewRegistrationError(RuntimeError):
-    """Raised after registration when at least one view failed."""
+    """Raised after registration when at least one view failed.
+
+    ``report`` has (view name, ok, error text) of every view.
+    """
+
+    def __init__(self, report: list[tuple[str, bool, str | None]]):
+        self.report = report
+        super().__init__("views failed:\n" + "\n".join(f"{name}: {error}" for name, ok, error in report if not ok))
 
 
 def register_views(spark: SparkSession, tables: RaceTables,
@@ -105,11 +112,10 @@ def register_views(spark: SparkSession, tables: RaceTables,
             future.result().createOrReplaceTempView(name)
             report.append((name, True, None))
         except Exception as exc:  # each failure is reported, not raised, until the end
-            report.append((name, False, f"{type(exc).__name__}: {exc}".strip()[:2000]))
+            report.append((name, False, f"{type(exc).__name__}: {exc}".strip()))
     report.sort(key=lambda r: r[0])
-    failed = [r[0] for r in report if not r[1]]
-    if failed and fail_on_error:
-        raise ViewRegistrationError(f"views failed: {', '.join(failed)}")
+    if fail_on_error and not all(ok for _, ok, _ in report):
+        raise ViewRegistrationError(report)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -24,9 +24,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ..session import new_run_id, shared_dir
-from ..sources.tables import RaceTables
+from ..sources.loader import latest_run
+from ..sources.tables import RaceTables, raw_schema
 
 FACT_TABLES = ("results", "lap_times", "pit_stops")
 REPORT_SCHEMA = "table_name string, year int, rows_written bigint"
@@ -55,7 +57,7 @@ def facts_by_season(spark: SparkSession, tables: dict[str, DataFrame], races: Da
         list(pool.map(write, tables))
     report = None
     for name in tables:
-        part = (spark.read.parquet(os.path.join(run_dir, name)).groupBy("year")
+        part = (spark.read.schema("year int").parquet(os.path.join(run_dir, name)).groupBy("year")
                 .agg(F.count(F.lit(1)).alias("rows_written"))
                 .select(F.lit(name).alias("table_name"), F.col("year").cast("int").alias("year"),
                         "rows_written"))
@@ -67,8 +69,14 @@ def facts_by_season(spark: SparkSession, tables: dict[str, DataFrame], races: Da
 
 
 def read_season(spark: SparkSession, run_dir: str, name: str, year: int) -> DataFrame:
-    """One season of a laid-out fact table; only that year's folder is read."""
-    return spark.read.parquet(os.path.join(run_dir, name)).filter(F.col("year") == year)
+    """One season of a laid-out raw fact table; only that year's folder is read."""
+    schema = raw_schema(name).add("year", IntegerType())
+    return spark.read.schema(schema).parquet(os.path.join(run_dir, name)).filter(F.col("year") == year)
+
+
+def read_latest_season(spark: SparkSession, target_dir: str, name: str, year: int) -> DataFrame:
+    """One season of a fact table from the newest committed layout under ``target_dir``."""
+    return read_season(spark, latest_run(spark, target_dir), name, year)
 
 
 def run_facts_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

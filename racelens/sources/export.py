@@ -21,13 +21,17 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header to the new folder ``path`` (which must not exist)."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("header", True).option("quoteAll", False)
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an exported folder back with the schema of the exported result."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    # An empty text is written as "" and a null as nothing; a marker keeps the reader from mixing them up.
+    df = (spark.read.schema(schema).option("header", True).option("escape", '"')
+          .option("multiLine", True).option("emptyValue", "\0").csv(path))
+    return df.replace("\0", "")
 
 
 def run_export_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import unmark, whole_number
 from ..session import new_run_id, shared_dir
-from .tables import RAW_TABLES, RaceTables, read_table
+from .tables import RAW_TABLES, RaceTables, raw_schema, read_table
 
 # Foreign-key columns and the parent table whose key they must match.
 PARENTS = {"raceId": "races", "driverId": "drivers", "constructorId": "constructors",
@@ -153,7 +153,9 @@ def latest_run(spark: SparkSession, target_dir: str) -> str:
 
 def read_loaded(spark: SparkSession, run_dir: str, name: str, quarantine: bool = False) -> DataFrame:
     """A typed table (or, with ``quarantine``, its orphan rows) of one committed load."""
-    df = spark.read.parquet(os.path.join(run_dir, name))
+    # The schema comes from the loader's own plan, since an empty table leaves no file to read it from.
+    empty = {table: spark.createDataFrame([], raw_schema(table)) for table in RAW_TABLES}
+    df = spark.read.schema(flag_orphans(name, empty[name], empty).schema).parquet(os.path.join(run_dir, name))
     if quarantine:
         return df.filter(F.col(STATUS) == QUARANTINED).drop(STATUS)
     return df.filter(F.col(STATUS) == WRITTEN).drop(STATUS, "failing_column")

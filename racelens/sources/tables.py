@@ -48,9 +48,8 @@ RAW_SCHEMAS = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
-# Tables whose size does not grow with the data (fixed reference lists); they
-# are the only ones the operators broadcast explicitly.
-FIXED_TABLES = ("status_codes", "circuits", "constructors")
+# Delivered CSV files that are not named like their table.
+DELIVERED_NAMES = {"status_codes": "status"}
 
 
 def raw_schema(name: str) -> StructType:
@@ -85,19 +84,25 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
 def cast_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Text columns cast by name to ``schema``; text that is not a valid value becomes null.
 
-    Columns of the schema missing from ``df`` come out as nulls of their type.
+    A column of the schema that ``df`` lacks is an error.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            c = F.col(field.name)
-            cols.append(c.alias(field.name) if field.dataType.simpleString() == "string"
-                        else c.try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    require_columns("the input", df.columns, schema)
+    return df.select(*(
+        F.col(field.name) if field.dataType.simpleString() == "string"
+        else F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema.fields))
+
+
+def require_columns(name: str, found: list[str], schema: StructType) -> None:
+    """Raise an error that names the columns of ``schema`` missing from ``found``.
+
+    Spark would read them as nulls, and every result built on them would be wrong without notice.
+    """
+    present = {column.lower() for column in found}
+    missing = [field.name for field in schema.fields if field.name.lower() not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
 
 
 def text_schema(name: str) -> StructType:
@@ -112,13 +117,23 @@ def _parquet_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     system the session can read.
     """
     try:
-        return spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name, "parquet"))
+        return _parquet(spark, table_path(data_dir, name, "parquet"), name)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def _parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet table under its raw schema; a file without all its columns is an error."""
+    try:
+        require_columns(path, spark.read.parquet(path).columns, raw_schema(name))
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # an empty folder is an empty table
+            raise
+    return spark.read.schema(raw_schema(name)).parquet(path)
+
+
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
     """``"parquet"`` when ``data_dir`` holds ``<name>.parquet``, else ``"csv"``."""
     return "csv" if _parquet_or_none(spark, data_dir, name) is None else "parquet"
@@ -128,9 +143,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "auto")
     """Read one raw table from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``).
 
     ``fmt`` is ``"parquet"``, ``"csv"`` or ``"auto"``: the Parquet copy when
-    the folder has one, else the delivered CSV file.  The known raw schema is
-    given to the reader, so no file footers are read to discover it when the
-    plan is built.
+    the folder has one, else the delivered CSV file, which may have its
+    delivered name (``status.csv``).  A missing column is an error.
     """
     if fmt == "auto":
         df = _parquet_or_none(spark, data_dir, name)
@@ -139,9 +153,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "auto")
         fmt = "csv"
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return read_csv_table(spark, path, raw_schema(name))
+        try:
+            return read_csv_table(spark, path, raw_schema(name))
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND" or name not in DELIVERED_NAMES:
+                raise
+            return read_csv_table(spark, table_path(data_dir, DELIVERED_NAMES[name], fmt), raw_schema(name))
     if fmt == "parquet":
-        return spark.read.schema(raw_schema(name)).parquet(path)
+        return _parquet(spark, path, name)
     raise ValueError(f"fmt must be 'auto', 'parquet' or 'csv', not {fmt!r}")
 
 
