@@ -203,6 +203,37 @@ def top_driver_constructor_combos(results: DataFrame, drivers: DataFrame,
             .orderBy(F.desc("total_points"), "driverId", "constructorId").limit(n))
 
 
+def constructor_circuit_totals(results: DataFrame, races: DataFrame, constructors: DataFrame,
+                               circuits: DataFrame, status_codes: DataFrame,
+                               keywords: Sequence[str] = FAILURE_KEYWORDS) -> DataFrame:
+    """Totals by constructor, circuit and season, with every subtotal down to one grand total.
+
+    A key left out of a subtotal is null.  Results are first summed per constructor and race,
+    so the eight levels are built from those sums and not from the result rows.
+    """
+    keys = ["constructorId", "circuitId", "year"]
+    failure_ids = status_codes.filter(is_failure("status", keywords)).select("statusId").distinct()
+    failed = failure_ids.withColumn("failed", F.lit(1))
+    per_race = (results.join(F.broadcast(failed), "statusId", "left")
+                .groupBy("constructorId", "raceId")
+                .agg(F.count(F.lit(1)).alias("entries"),
+                     F.count_if(F.col("positionOrder") == 1).alias("wins"),
+                     F.count_if(F.col("positionOrder").between(1, 3)).alias("podiums"),
+                     F.sum("points").alias("points"), F.count("failed").alias("failures")))
+    known = (per_race.join(races.select("raceId", "circuitId", "year"), "raceId")
+             .join(constructors.select("constructorId"), "constructorId", "left_semi")
+             .join(circuits.select("circuitId"), "circuitId", "left_semi"))
+    totals = known.cube(*keys).agg(
+        F.count_distinct("raceId").alias("races"),
+        *(F.sum(c).cast("decimal(20,2)" if c == "points" else "bigint").alias(c)
+          for c in ("entries", "wins", "podiums", "points", "failures")))
+    return (totals.join(constructors.select("constructorId", F.col("name").alias("constructor_name")),
+                        "constructorId", "left")
+            .join(circuits.select("circuitId", F.col("name").alias("circuit_name")), "circuitId", "left")
+            .select(*keys, "constructor_name", "circuit_name", "entries", "races", "wins", "podiums",
+                    "points", "failures"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def run_constructor_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +286,12 @@ def run_top_driver_constructor_combos(spark: SparkSession, data_dir: str) -> Dat
     return top_driver_constructor_combos(t.results, t.drivers, t.constructors)
 
 
+def run_constructor_circuit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of constructors at circuits by season, with all subtotals."""
+    t = RaceTables(spark, data_dir)
+    return constructor_circuit_totals(t.results, t.races, t.constructors, t.circuits, t.status_codes)
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 _LP = sql.lookup_points("r.positionOrder")
@@ -381,3 +418,18 @@ SELECT driverId, constructorId, forename, surname, constructor_name, combo_name,
 FROM ({_COMBOS} {_COMBO_GROUP}) t
 ORDER BY total_points DESC, driverId, constructorId LIMIT 20
 """
+
+CONSTRUCTOR_CIRCUIT_TOTALS_SQL = f"""
+WITH r AS (SELECT r.*, ra.circuitId, ra.year, coalesce({sql.failure()}, false) AS failed
+           FROM results r JOIN races ra USING (raceId) LEFT JOIN status_codes USING (statusId)
+           WHERE constructorId IN (SELECT constructorId FROM constructors)
+             AND circuitId IN (SELECT circuitId FROM circuits)),
+t AS (SELECT constructorId, circuitId, year, count(*) AS entries, count(DISTINCT raceId) AS races,
+             count(*) FILTER (positionOrder = 1) AS wins,
+             count(*) FILTER (positionOrder BETWEEN 1 AND 3) AS podiums,
+             CAST(sum(points) AS DECIMAL(20,2)) AS points, count(*) FILTER (failed) AS failures
+      FROM r GROUP BY CUBE (constructorId, circuitId, year))
+SELECT constructorId, circuitId, year, c.name AS constructor_name, ci.name AS circuit_name,
+       entries, races, wins, podiums, points, failures
+FROM t LEFT JOIN constructors c USING (constructorId) LEFT JOIN circuits ci USING (circuitId)
+"""

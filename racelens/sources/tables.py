@@ -44,9 +44,15 @@ RAW_SCHEMAS = {
                   "milliseconds bigint"),
     "pit_stops": ("raceId bigint, driverId bigint, stop int, lap int, time string, "
                   "duration string, milliseconds bigint"),
+    "qualifying": ("qualifyId bigint, raceId bigint, driverId bigint, constructorId bigint, "
+                   "number int, position int, q1 string, q2 string, q3 string"),
+    "constructor_results": ("constructorResultsId bigint, raceId bigint, constructorId bigint, "
+                            "points decimal(10,2), status string"),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# Tables that not every delivery has; only the queries that name them need them.
+OPTIONAL_TABLES = ("qualifying", "constructor_results")
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name not in OPTIONAL_TABLES)
 
 # Delivered CSV files that are not named like their table.
 DELIVERED_NAMES = {"status_codes": "status"}

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from racelens.sources.tables import RAW_TABLES
+from racelens.sources.tables import RAW_SCHEMAS
 
 
 def data_root() -> str:
@@ -39,7 +39,7 @@ def spark():
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with each raw table registered as a view under its name."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

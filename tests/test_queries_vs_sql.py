@@ -11,8 +11,8 @@ import os
 
 import pytest
 
-from racelens.operators import (championship, constructors, drivers, leadership, races, results,
-                                standings, timing)
+from racelens.operators import (championship, constructors, drivers, leadership, pace, races, results,
+                                season_points, standings, timing)
 from racelens.plans import season_summary
 from racelens.streaming import live_points
 
@@ -114,6 +114,13 @@ CASES = [
     ("constructor_dnf_stats", constructors.run_constructor_dnf_stats,
      constructors.CONSTRUCTOR_DNF_STATS_SQL, False),
     ("pit_stop_stints", timing.run_pit_stop_stints, timing.PIT_STOP_STINTS_SQL, False),
+    ("constructor_circuit_totals", constructors.run_constructor_circuit_totals,
+     constructors.CONSTRUCTOR_CIRCUIT_TOTALS_SQL, False),
+    ("qualifying_vs_race_pace", pace.run_qualifying_vs_race_pace, pace.QUALIFYING_VS_RACE_PACE_SQL, False),
+    ("title_deciding_races", season_points.run_title_deciding_races,
+     season_points.TITLE_DECIDING_RACES_SQL, False),
+    ("constructor_points_ledger", season_points.run_constructor_points_ledger,
+     season_points.CONSTRUCTOR_POINTS_LEDGER_SQL, False),
 ]
 
 # sf0.1 holds rare rows the smaller copies lack (an unclassified first place, for one).
@@ -123,6 +130,16 @@ FOLDERS = ["sf0.01", "odd", "sf0.1"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,check_sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_check_sql(spark, folder, name, job, check_sql, ordered):
+    compare(spark, folder, job, check_sql, ordered)
+
+
+# One row per lap: the largest copy would only test how fast Python compares rows.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_race_trace_matches_check_sql(spark, folder):
+    compare(spark, folder, pace.run_race_trace, pace.RACE_TRACE_SQL, False)
+
+
+def compare(spark, folder, job, check_sql, ordered):
     path = os.path.join(data_root(), folder)
     df = job(spark, path)
     got = rows_of(df.collect())
