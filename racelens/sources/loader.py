@@ -4,8 +4,8 @@ For each of the eleven raw tables the loader
 
 1. drops exact repeats (a row identical in every column to another row),
 2. marks orphans -- kept rows whose raceId, driverId, constructorId,
-   circuitId or statusId is absent from the parent table -- by a left join
-   against the parent's distinct keys, one join per foreign key,
+   circuitId or statusId is absent from the parent table -- by checking the
+   distinct combinations of these keys and joining back those that fail,
 3. types the text columns: the null marker becomes null; ``position``,
    ``fastestLap`` (int) and ``milliseconds`` (bigint) become integers,
 4. writes the rows once, partitioned by ``load_status`` (``written`` or
@@ -72,21 +72,27 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
     driverId, constructorId, circuitId, statusId) whose value is missing from
     its parent, null for a clean row.  A null key has no parent and fails.
     """
-    fks = foreign_keys(name, df)
     # Repeats are dropped by an aggregation over all columns: copies collapse
     # map-side before the shuffle, so a row delivered a million times costs
-    # one shuffled row.  The key checks are separate joins; adaptive
-    # execution broadcasts a parent's key set when it is small and otherwise
-    # splits a hot key (a race or driver holding a large share of the rows)
-    # across tasks.
+    # one shuffled row.
     flagged = df.dropDuplicates()
-    for c in fks:
-        parent = raw[PARENTS[c]]
-        keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()
-                .withColumn(f"_has_{c}", F.lit(True)))
-        flagged = flagged.join(keys, c, "left")
-    failing = F.coalesce(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks],
-                         F.lit(None).cast("string")) if fks else F.lit(None).cast("string")
+    fks = foreign_keys(name, df)
+    failing = F.lit(None).cast("string")
+    if fks:
+        # Keys are checked on their distinct combinations, and only those that
+        # fail are joined back: few rows in a sound delivery, so the table
+        # itself need not be shuffled by any of its keys.
+        checked = df.select(*fks).distinct()
+        for c in fks:
+            parent = raw[PARENTS[c]]
+            keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()
+                    .withColumn(f"_has_{c}", F.lit(True)))
+            checked = checked.join(keys, c, "left")
+        first = F.coalesce(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks])
+        orphans = (checked.select(*[F.col(c).alias(f"_{c}") for c in fks], first.alias("_failing"))
+                   .filter(F.col("_failing").isNotNull()))
+        same_keys = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in fks]
+        flagged, failing = flagged.join(orphans, same_keys, "left"), F.col("_failing")
     typed = typed_columns(flagged.select(*df.columns))
     return flagged.select(*typed, failing.alias("failing_column"),
                           F.when(failing.isNull(), F.lit(WRITTEN)).otherwise(F.lit(QUARANTINED))
