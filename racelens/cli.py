@@ -32,7 +32,7 @@ from .streaming import live_points
 
 MODULES: tuple[ModuleType, ...] = (
     loader, catalog, export, results, drivers, constructors, races, timing, leadership,
-    championship, standings, season_summary, layout, live_points)
+    championship, season_points, standings, season_summary, layout, live_points)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
