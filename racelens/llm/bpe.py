@@ -8,6 +8,7 @@ the neighbouring pairs change.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -125,8 +126,9 @@ def decode(ids: Column, spec: str) -> Column:
     """
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        splitter = WordSplitter(spec)
-        tokens = {id_: token for token, id_ in [*splitter.model["vocab"].items(), *splitter.added.items()]}
+        settings = json.loads(spec)
+        tokens = {id_: token for token, id_ in settings["model"]["vocab"].items()}
+        tokens.update((token["id"], token["content"]) for token in settings["added_tokens"])
         for batch in batches:
             rows = (np.frombuffer(row or b"", "<u4").tolist() for row in batch)
             yield pd.Series([" ".join([tokens[i] for i in row if i in tokens]) for row in rows], dtype=object)

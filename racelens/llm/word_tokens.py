@@ -89,14 +89,18 @@ class WordEncoder:
         self._pieces: dict[str | int, bytes] = dict(self._fixed)
 
     def __call__(self, texts: Iterable[bytes | None]) -> list[bytes]:
-        split = [(text or b"").split() for text in texts]
+        texts = [text or b"" for text in texts]
         if len(self._words) > STORED_WORDS:
             self._words, self._pieces = {}, dict(self._fixed)
-        fresh = list(set().union(*split).difference(self._words))
+        # Each text is split twice: a batch's words take many times the room of its texts.
+        found: set[bytes] = set()
+        for text in texts:
+            found.update(text.split())
+        fresh = list(found.difference(self._words))
         if fresh:
             self._learn(fresh)
         ids_of = self._words.__getitem__
-        return [b"".join(map(ids_of, words)) for words in split]
+        return [b"".join(map(ids_of, text.split())) for text in texts]
 
     def _learn(self, fresh: list[bytes]) -> None:
         plain, other = [], []
