@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelens.llm.common import packed, read
 from racelens.llm.word_tokens import END, STAND_IN, WordEncoder, WordSplitter, default_tokenizer, tokenizer_json
 
+# Texts handed back to Spark at once.
+PART_ROWS = 100
+
 
 class PairIndexBpe:
     """Merges of a vocabulary, applied to many pieces at once."""
@@ -104,38 +108,63 @@ class PairIndexBpe:
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
+def word_encoder(spec: str) -> WordEncoder:
+    """Encoder of whole texts for the tokenizer ``spec`` (its file's content)."""
+    splitter = WordSplitter(spec)
+    return WordEncoder(splitter, PairIndexBpe(splitter.model))
+
+
+def id_decoder(spec: str) -> Callable[[bytes | None], str]:
+    """Function from packed ids to their tokens joined by spaces, as a tokenizer file without a decoder has it.
+
+    Ids outside the vocabulary are left out; null gives an empty text.
+    """
+    settings = json.loads(spec)
+    tokens = {id_: token for token, id_ in settings["model"]["vocab"].items()}
+    tokens.update((token["id"], token["content"]) for token in settings["added_tokens"])
+    return lambda ids: " ".join([tokens[i] for i in np.frombuffer(ids or b"", "<u4").tolist() if i in tokens])
+
+
 def encode(text: Column, spec: str) -> Column:
     """Ids of a text under the tokenizer ``spec`` (its file's content), as little-endian unsigned 32-bit integers.
 
     Equal to what the tokenizers library gives without special tokens around the text; a null text counts as empty.
     """
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        splitter = WordSplitter(spec)
-        encoder = WordEncoder(splitter, PairIndexBpe(splitter.model))
+    @F.arrow_udf("binary")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = word_encoder(spec)
         for batch in batches:
-            yield pd.Series(encoder(batch), dtype=object)
+            for part in batched(encoder(batch), PART_ROWS):
+                yield pa.array(part, pa.binary())
 
     return ids(text.cast("binary"))
 
 
 def decode(ids: Column, spec: str) -> Column:
-    """Text of ids packed by ``encode``: the tokens joined by spaces, which is how a tokenizer without a decoder writes them.
-
-    Ids outside the vocabulary are left out; null gives an empty text.
-    """
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        settings = json.loads(spec)
-        tokens = {id_: token for token, id_ in settings["model"]["vocab"].items()}
-        tokens.update((token["id"], token["content"]) for token in settings["added_tokens"])
+    """Text of ids packed by ``encode``, see ``id_decoder``."""
+    @F.arrow_udf("string")
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = id_decoder(spec)
         for batch in batches:
-            rows = (np.frombuffer(row or b"", "<u4").tolist() for row in batch)
-            yield pd.Series([" ".join([tokens[i] for i in row if i in tokens]) for row in rows], dtype=object)
+            for part in batched(batch, PART_ROWS):
+                yield pa.array([decoder(row.as_py()) for row in part], pa.string())
 
     return text(ids)
 
 
+def encode_and_decode(text: Column, spec: str) -> Column:
+    """Struct of a text's ``ids``, as by ``encode``, and of what ``decode`` makes of them, ``decoded``, in one pass."""
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = word_encoder(spec), id_decoder(spec)
+        for batch in batches:
+            for part in batched(encoder(batch), PART_ROWS):
+                decoded = pa.array(list(map(decoder, part)), pa.string())
+                yield pa.StructArray.from_arrays([pa.array(part, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(text.cast("binary"))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``docs`` with the columns ``n_tokens`` and ``ids`` (packed as by ``encode``) in place of any of that name."""
     spec = tokenizer_json(tokenizer or default_tokenizer())
@@ -147,7 +176,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 def run_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: number of ids, digest of the ids and of the decoded text."""
     spec = tokenizer_json(tokenizer or default_tokenizer())
-    coded = read(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), spec).alias("ids"))
-    both = coded.select("doc_id", "ids", decode(F.col("ids"), spec).alias("decoded"))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = encode_and_decode(F.col("text"), spec).alias("both")
+    coded = read(spark, data_dir, "documents").select("doc_id", both).select("doc_id", "both.*")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

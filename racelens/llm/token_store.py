@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelens.llm.bpe import PairIndexBpe
+from racelens.llm.bpe import word_encoder
 from racelens.llm.common import read, stored
-from racelens.llm.word_tokens import WordEncoder, WordSplitter, default_tokenizer, tokenizer_json
+from racelens.llm.word_tokens import WordEncoder, default_tokenizer, tokenizer_json
 from racelens.session import job_dir
 
 END_ID = 2
@@ -52,8 +52,8 @@ def _train_dictionary(docs: DataFrame, encoder: WordEncoder) -> bytes:
     """Dictionary from about ``SAMPLE_DOCS`` documents spread over the table, each up to ``SAMPLE_CHARS``."""
     every = max(1, docs.count() // SAMPLE_DOCS)
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(every)) == 0)
-    texts = sample.select(F.substring("text", 1, SAMPLE_CHARS).cast("binary")).toArrow().column(0).to_pylist()
-    ids = encoder(texts)
+    texts = sample.select(F.substring("text", 1, SAMPLE_CHARS).cast("binary")).toArrow().column(0)
+    ids = list(encoder(texts))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -68,8 +68,7 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None,
     that runs twice leaves a file that no shard names.  An empty table gives no shards.
     """
     spec = tokenizer_json(tokenizer or default_tokenizer())
-    splitter = WordSplitter(spec)
-    dictionary = _train_dictionary(docs, WordEncoder(splitter, PairIndexBpe(splitter.model)))
+    dictionary = _train_dictionary(docs, word_encoder(spec))
     target, inner = _file_system(folder)
     target.create_dir(inner, recursive=True)
     with target.open_output_stream(f"{inner}/dictionary") as out:
@@ -77,15 +76,14 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None,
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(spec)
-        encoder = WordEncoder(splitter, PairIndexBpe(splitter.model))
+        encoder = word_encoder(spec)
         pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         system, inner = _file_system(folder)
         name, offset, index = f"{uuid.uuid4().hex}.ids", 0, []
         with system.open_output_stream(f"{inner}/{name}") as out:
             for batch in batches:
                 offsets, counts = [], []
-                for ids in encoder(batch.column("text").to_pylist()):
+                for ids in encoder(batch.column("text")):
                     offsets.append(offset)
                     counts.append(len(ids) // 4 + 1)
                     offset += out.write(pack(ids + end))

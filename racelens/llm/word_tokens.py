@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
@@ -88,19 +89,24 @@ class WordEncoder:
         self._words: dict[bytes, bytes] = {}
         self._pieces: dict[str | int, bytes] = dict(self._fixed)
 
-    def __call__(self, texts: Iterable[bytes | None]) -> list[bytes]:
-        texts = [text or b"" for text in texts]
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text of a binary array, null as empty.
+
+        Texts are split twice and their ids given one by one, since a batch's words and ids take many times the
+        room of its texts.
+        """
         if len(self._words) > STORED_WORDS:
             self._words, self._pieces = {}, dict(self._fixed)
-        # Each text is split twice: a batch's words take many times the room of its texts.
         found: set[bytes] = set()
         for text in texts:
-            found.update(text.split())
+            found.update((text.as_py() or b"").split())
         fresh = list(found.difference(self._words))
+        del found
         if fresh:
             self._learn(fresh)
         ids_of = self._words.__getitem__
-        return [b"".join(map(ids_of, text.split())) for text in texts]
+        for text in texts:
+            yield b"".join(map(ids_of, (text.as_py() or b"").split()))
 
     def _learn(self, fresh: list[bytes]) -> None:
         plain, other = [], []
