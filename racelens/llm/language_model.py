@@ -87,16 +87,22 @@ def count_neighbours(docs: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
     """How often each class follows each class in ``docs(text)``; a text starts after an end token."""
     class_of = _classes(frequent)
 
+    def pairs_in(found: list[int]) -> np.ndarray:
+        ids = np.array(found)
+        return np.bincount(ids[:-1] * _CLASSES + ids[1:], minlength=_CLASSES ** 2)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_CLASSES ** 2, np.int64)
+        found = [_END]
         for batch in batches:
-            found = [_END]
             for text in batch.column("text"):
                 words = (text.as_py() or b"").lower().split()
                 found += [class_of[w] if w in class_of else _ending(w) for w in words]
                 found.append(_END)
-            ids = np.array(found)
-            total += np.bincount(ids[:-1] * _CLASSES + ids[1:], minlength=_CLASSES ** 2)
+                if len(found) > _COUNTED_WORDS:
+                    total += pairs_in(found)
+                    found = [_END]
+        total += pairs_in(found)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
@@ -170,8 +176,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {name: [] for name in ("word", "row", "n", "doc_id", "n_tokens", "n_known", "base", "score")}
-            for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
-                words = (text or b"").lower().split()
+            for row, doc_id, text in zip(*map(batch.column, ("row", "doc_id", "text"))):
+                row, doc_id, words = row.as_py(), doc_id.as_py(), (text.as_py() or b"").lower().split()
                 places = np.array([place_of.get(w, -1) for w in words], np.int64)
                 rare = places < 0
                 rare_words = [words[i] for i in np.flatnonzero(rare)]
