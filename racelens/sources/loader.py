@@ -66,9 +66,9 @@ def foreign_keys(name: str, df: DataFrame) -> list[str]:
 
 
 def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """Deduplicated, typed rows plus ``failing_column`` and ``load_status``.
+    """Deduplicated, typed rows plus ``failing_columns`` and ``load_status``.
 
-    ``failing_column`` names the first foreign key (in the order raceId,
+    ``failing_columns`` names every foreign key (in the order raceId,
     driverId, constructorId, circuitId, statusId) whose value is missing from
     its parent, null for a clean row.  A null key has no parent and fails.
     """
@@ -77,7 +77,7 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
     # one shuffled row.
     flagged = df.dropDuplicates()
     fks = foreign_keys(name, df)
-    failing = F.lit(None).cast("string")
+    failing = F.lit(None).cast("array<string>")
     if fks:
         # Keys are checked on their distinct combinations, and only those that
         # fail are joined back: few rows in a sound delivery, so the table
@@ -88,13 +88,13 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
             keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()
                     .withColumn(f"_has_{c}", F.lit(True)))
             checked = checked.join(keys, c, "left")
-        first = F.coalesce(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks])
-        orphans = (checked.select(*[F.col(c).alias(f"_{c}") for c in fks], first.alias("_failing"))
-                   .filter(F.col("_failing").isNotNull()))
+        orphaned = F.array_compact(F.array(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks]))
+        orphans = (checked.select(*[F.col(c).alias(f"_{c}") for c in fks], orphaned.alias("_failing"))
+                   .filter(F.size("_failing") > 0))
         same_keys = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in fks]
         flagged, failing = flagged.join(orphans, same_keys, "left"), F.col("_failing")
     typed = typed_columns(flagged.select(*df.columns))
-    return flagged.select(*typed, failing.alias("failing_column"),
+    return flagged.select(*typed, failing.alias("failing_columns"),
                           F.when(failing.isNull(), F.lit(WRITTEN)).otherwise(F.lit(QUARANTINED))
                           .alias(STATUS))
 
@@ -164,7 +164,7 @@ def read_loaded(spark: SparkSession, run_dir: str, name: str, quarantine: bool =
     df = spark.read.schema(flag_orphans(name, empty[name], empty).schema).parquet(os.path.join(run_dir, name))
     if quarantine:
         return df.filter(F.col(STATUS) == QUARANTINED).drop(STATUS)
-    return df.filter(F.col(STATUS) == WRITTEN).drop(STATUS, "failing_column")
+    return df.filter(F.col(STATUS) == WRITTEN).drop(STATUS, "failing_columns")
 
 
 class LoadedTables(RaceTables):

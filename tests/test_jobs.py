@@ -50,7 +50,7 @@ def test_load_tables_report_and_typed_tables(spark, odd_dir):
     marker = typed.filter(F.col("time") == "\\N").count()
     assert marker == 0
     quarantine = read_loaded(spark, run, "results", quarantine=True)
-    assert {r[0] for r in quarantine.select("failing_column").distinct().collect()} == {"statusId"}
+    assert {tuple(r[0]) for r in quarantine.select("failing_columns").distinct().collect()} == {("statusId",)}
 
     # a stopped run (tables written, no report) is never read
     stopped = os.path.join(target, "99991231T000000000000-stopped0")

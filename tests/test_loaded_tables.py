@@ -69,7 +69,7 @@ def test_loaded_tables_are_typed(loaded):
     tables, _ = loaded
     types = dict(tables.results.dtypes)
     assert types["position"] == "int" and types["milliseconds"] == "bigint"
-    assert "load_status" not in types and "failing_column" not in types
+    assert "load_status" not in types and "failing_columns" not in types
 
 
 def test_catalog_registers_over_loaded_tables(spark, loaded):

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from racelens.sources.tables import RaceTables
 from racelens.streaming.live_points import (LIVE_SEASON_POINTS_SQL, current_season_points,
-                                            start_season_points)
+                                            run_live_season_points, start_season_points)
 
 from .conftest import data_root, duck_over, rows_of, sort_key
+from .test_fixtures import result, table
 
 
 def test_stream_resumes_without_double_counting(spark):
@@ -65,3 +69,38 @@ def test_running_stream_picks_up_new_files(spark):
     got = rows_of(current_season_points(spark, sink).collect())
     want = rows_of(duck_over(src).execute(LIVE_SEASON_POINTS_SQL).fetchall())
     assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
+
+
+def test_first_delivery_counts_within_and_across_batches(spark, tmp_path):
+    table(spark, "races", [{"raceId": 1, "seriesId": 1, "year": 2021, "round": 1, "name": "A"}]).write.parquet(
+        str(tmp_path / "races.parquet"))
+    races = RaceTables(spark, str(tmp_path)).races
+    res_dir, spr_dir, sink, ckpt = (str(tmp_path / name) for name in ("results", "sprints", "totals", "checkpoint"))
+
+    def deliver(points: dict[int, str], age: int) -> None:
+        before = set(Path(res_dir).glob("*.parquet"))
+        rows = [result(driver, 1, driver, order=2, points=p) for driver, p in points.items()]
+        table(spark, "results", rows).coalesce(1).write.mode("append").parquet(res_dir)
+        for file in set(Path(res_dir).glob("*.parquet")) - before:
+            os.utime(file, (time.time() - age, time.time() - age))
+
+    def totals() -> dict:
+        start_season_points(spark, res_dir, spr_dir, races, sink, ckpt).awaitTermination()
+        return {r.driverId: r.total_points for r in current_season_points(spark, sink).collect()}
+
+    table(spark, "sprint_results", [result(1, 1, 1, points="3")]).write.parquet(spr_dir)
+    deliver({1: "10", 2: "4"}, age=60)
+    deliver({1: "4", 2: "10"}, age=3000)   # delivered before the file above
+    deliver({1: "25", 2: "1"}, age=30)
+    want = {1: Decimal(7), 2: Decimal(10)}
+    assert totals() == want
+    deliver({1: "2", 2: "18", 3: "6"}, age=0)
+    assert totals() == want | {3: Decimal(6)}
+    assert totals() == want | {3: Decimal(6)}
+
+
+def test_job_resumes_in_its_work_folder(spark, tmp_path):
+    src = os.path.join(data_root(), "odd")
+    first = rows_of(run_live_season_points(spark, src, str(tmp_path / "work")).collect())
+    again = rows_of(run_live_season_points(spark, src, str(tmp_path / "work")).collect())
+    assert sorted(first, key=sort_key) == sorted(again, key=sort_key)
