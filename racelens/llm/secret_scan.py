@@ -61,8 +61,8 @@ ENCODINGS = (
     Encoding(r"^([0-9a-z]+|[0-9A-Z]+)$", _DIGITS + _SMALL, 0.07),
     Encoding(r"^.*$", _DIGITS + _SMALL + _SMALL.upper() + "+/-_=", 0.055),
 )
-# A whole string of at least 20 characters that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
+# A whole string of at least 20 characters that holds a digit.  "=" is padding at its end; one before it ends a name.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
 LENGTH_CLASSES = (20, 24, 32, 48, 64, 128)
 FALSE_SHARE = 0.01
 ORDINARY_CHANGE = 0.25
