@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelens.llm.common import let, packed, read, words
+from racelens.llm.common import let, read, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -24,22 +24,28 @@ STOP_WORDS = tuple("""
     der die und das den von zu mit ist auf für im ein eine nicht des dem sich auch als
     el los las y por para con no su una del lo al es como más o
     """.split())
+# Codes of these languages, of two and of three letters.
+STOP_WORD_LANGS = ("en", "eng", "fr", "fra", "fre", "de", "deu", "ger", "es", "spa")
 
 
 class Rule(NamedTuple):
-    """``metric`` must lie between ``least`` and ``most`` in texts of ``from_words`` words or more."""
+    """``metric`` must lie between ``least`` and ``most`` in texts of ``from_words`` words or more.
+
+    With ``langs`` the rule judges only texts labelled with one of these languages.
+    """
 
     metric: str
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    langs: tuple[str, ...] | None = None
 
 
 QUALITY_RULES = (
     Rule("n_words", least=10),
     Rule("repeat_ratio", most=0.20),
     Rule("symbol_ratio", most=0.10),
-    Rule("stop_word_ratio", least=0.05, from_words=50),
+    Rule("stop_word_ratio", least=0.05, from_words=50, langs=STOP_WORD_LANGS),
     Rule("dup_line_ratio", most=0.50),
     Rule("mean_word_chars", most=15.0, from_words=50),
 )
@@ -98,11 +104,19 @@ def _ratios(m: Column) -> dict[str, Column]:
             "mean_word_chars": m["word_chars"] / per_word}
 
 
-def passes(metrics: Column, rules: tuple[Rule, ...] = QUALITY_RULES) -> Column:
-    """Whether a text with these ``text_metrics`` meets every rule."""
+def _lang(docs: DataFrame) -> Column:
+    """Language code of each row without region or script (``en`` for ``en-GB``); empty if unknown."""
+    label = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    return F.coalesce(F.lower(F.regexp_extract(label, "^[A-Za-z]+", 0)), F.lit(""))
+
+
+def passes(metrics: Column, lang: Column, rules: tuple[Rule, ...] = QUALITY_RULES) -> Column:
+    """Whether a text with these ``text_metrics`` and this language code meets every rule."""
     ratios, verdict = _ratios(metrics), F.lit(True)
     for rule in rules:
         value, applies = ratios[rule.metric], metrics["n_words"] >= rule.from_words
+        if rule.langs is not None:
+            applies &= lang.isin(list(rule.langs))
         if rule.least is not None:
             verdict &= ~applies | (value >= rule.least)
         if rule.most is not None:
@@ -111,22 +125,24 @@ def passes(metrics: Column, rules: tuple[Rule, ...] = QUALITY_RULES) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
-    """One row per row of ``docs(doc_id, text)``: its counts, ``base_failed`` and ``kept``.
+    """One row per row of ``docs(doc_id, text, lang)``: its counts, ``base_failed`` and ``kept``.
+
+    Without a ``lang`` column, rules for certain languages judge no text.
 
     ``base_failed`` marks texts of fewer than ten words or with more than a fifth of the
     words in repeated five-word windows; they are never kept, whatever the table says.
     """
     failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
-    return docs.select("doc_id", text_metrics(F.col("text")).alias("m")).select(
+    return docs.select("doc_id", text_metrics(F.col("text")).alias("m"), _lang(docs).alias("lang")).select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols",
         F.col("m.lines.dup").cast("bigint").alias("n_dup_lines"), "m.n_repeat_words",
-        failed.alias("base_failed"), (~failed & passes(F.col("m"), rules)).alias("kept"))
+        failed.alias("base_failed"), (~failed & passes(F.col("m"), F.col("lang"), rules)).alias("kept"))
 
 
 def keep_quality(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
     """The rows of ``docs`` whose text meets every rule, all columns unchanged."""
-    judged = packed(docs).withColumn("m", text_metrics(F.col("doc.text")))
-    return judged.where(passes(F.col("m"), rules)).select("doc.*")
+    judged = docs.select(F.struct("*").alias("doc"), _lang(docs).alias("lang")).withColumn("m", text_metrics(F.col("doc.text")))
+    return judged.where(passes(F.col("m"), F.col("lang"), rules)).select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
