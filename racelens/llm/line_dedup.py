@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from racelens.llm.common import let, packed, read, stored, words
 
 MIN_WORDS = 5
+MIN_CHARS = 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BATCH_WORDS = 1_000_000
@@ -32,12 +33,12 @@ def _row_hash(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(at, words)``: every line of at least ``min_words`` words with its place, earliest first."""
+def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
+    """``(at, words)``: every line of at least ``min_words`` words or ``min_chars`` characters with its place, earliest first."""
     split = docs.select("doc_id", _row_hash("doc_id", "text").alias("row_hash"), F.posexplode(F.split("text", "\n")))
     placed = split.select(F.struct("doc_id", "row_hash", F.col("pos").alias("line")).alias("at"),
                           words(F.col("col")).alias("words"))
-    return placed.where(F.size("words") >= min_words)
+    return placed.where((F.size("words") >= min_words) | (F.length(F.array_join("words", " ")) >= min_chars))
 
 
 def _same(found: Column) -> list[Column]:
@@ -133,16 +134,17 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         within_one_word(F.col("words"), F.col("first_words"))).select("at")
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the lines that are within one word of an earlier line of any document.
 
-    Earlier means a smaller doc_id (null first), then the place in the text.  Lines of fewer than
-    ``min_words`` words are never removed: they repeat by chance, and one word is too much of them.
+    Earlier means a smaller doc_id (null first), then the place in the text.  Of lines of fewer than
+    ``min_words`` words, one word is too much: they are removed only if equal to an earlier line and at least
+    ``min_chars`` characters long, spaces between words counted once.  So are lines in scripts without spaces.
     All other columns stay as they are, and so do rows that lose all lines: their text is then empty.
     A null text stays null; equal rows are treated alike, neither repeating the other.
     """
-    keys = stored(_lines(docs, min_words).select(
-        "at", *_same(F.col("words")), _halves(F.col("words")).alias("halves")), "lines")
+    halves = F.when(F.size("words") >= min_words, _halves(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
+    keys = stored(_lines(docs, min_words, min_chars).select("at", *_same(F.col("words")), halves.alias("halves")), "lines")
     firsts = stored(keys.groupBy("h", "h2").agg(
         F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")), "lines")
     repeats = _exact_repeats(keys, firsts).unionAll(_near_repeats(_candidates(docs, firsts)))
