@@ -1,7 +1,9 @@
 """Mixes documents to target weights of sources, languages and topics.
 
 Token counts per source, language and topic are raked: each side's factors are scaled in
-turn until the weighted counts meet all targets.  Documents are then drawn with
+turn until the weighted counts meet all targets.  Targets can contradict each other, as where one
+source holds nearly all of a language.  Then each factor goes only part of the way in every
+pass, which settles on a compromise, and the unmet targets are reported.  Documents are then drawn with
 probabilities in proportion to the product of their factors.  Sources may be many:
 their factors stay in a table, and one pass of raking is one aggregation over
 the counts.  Languages and topics are few and are held on the driver.
@@ -9,6 +11,8 @@ the counts.  Languages and topics are few and are held on the driver.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,12 @@ SOURCE_POWER, LANGUAGE_POWER, TOPIC_POWER = 0.7, 0.8, 0.9
 KEEP_SHARE = 0.5
 TOLERANCE = 1e-4
 MAX_PASSES = 50
+# Share of the way, on a log scale, that a factor goes to its target; the first at which weights settle and suffice is taken.
+PULLS = (1.0, 0.9, 0.75, 0.5, 0.25, 0.0)
+SETTLED = 1e-3
+# No document's weight may fall below this part of the mean weight.
+MIN_WEIGHT = 0.01
+UNMET_SOURCES = 10
 MAX_SIDES = 10_000
 BROADCAST_SOURCES = 100_000
 SEED = 17
@@ -59,7 +69,8 @@ def rake(cells: DataFrame) -> tuple[DataFrame, dict[tuple[str, str], float]]:
     """Factors that bring token counts ``cells(source, lang, topic, tokens)`` to their targets.
 
     Returns ``(source, factor)`` and a factor per language and topic; the
-    weight of a document is their product.  Every cell must have tokens.
+    weight of a document is their product.  Every cell must have tokens.  Targets that cannot be met
+    together are met in part, with a warning that names them.
     """
     sides = cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).limit(MAX_SIDES + 1).collect()
     if len(sides) > MAX_SIDES:
@@ -76,24 +87,53 @@ def rake(cells: DataFrame) -> tuple[DataFrame, dict[tuple[str, str], float]]:
     sources = stored(rows.withColumn("target", F.pow("all", F.lit(SOURCE_POWER))), "mixing")
     targets = sources.agg(F.sum("target")).first()[0]
 
+    n_tokens = float(total.sum())
     by_lang, by_topic = np.ones(len(langs)), np.ones(len(topics))
-    for _ in range(MAX_PASSES):
-        weights = F.lit(np.outer(by_lang, by_topic).ravel().tolist())
-        weighted = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["tokens"] * F.get(weights, c["place"]))
-        factors = sources.select("source", (F.col("target") / targets / weighted).alias("factor"), "cells")
-        sums = factors.select("factor", F.explode("cells").alias("c")).groupBy("c.place").agg(
-            F.sum(F.col("factor") * F.col("c.tokens"))).collect()
-        now = np.zeros(total.size)
-        now[[row[0] for row in sums]] = [row[1] for row in sums]
-        now = now.reshape(total.shape)
-        shares = now * np.outer(by_lang, by_topic)
-        off = max(np.abs(shares.sum(1) - lang_target).max(), np.abs(shares.sum(0) - topic_target).max())
-        if off < TOLERANCE:
+    for pull in PULLS:
+        offs = []
+        for _ in range(MAX_PASSES):
+            weights = F.lit(np.outer(by_lang, by_topic).ravel().tolist())
+            weighted = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["tokens"] * F.get(weights, c["place"]))
+            share = F.col("target") / targets
+            factor = F.pow(share * n_tokens / weighted, F.lit(pull)) / n_tokens
+            factors = sources.select("source", factor.alias("factor"), share.alias("share"), (factor * weighted).alias("reached"), "cells")
+            sums = factors.select("factor", F.explode("cells").alias("c")).groupBy("c.place").agg(
+                F.sum(F.col("factor") * F.col("c.tokens")), F.min("factor")).collect()
+            now, lowest = np.zeros(total.size), np.full(total.size, np.inf)
+            now[[row[0] for row in sums]] = [row[1] for row in sums]
+            lowest[[row[0] for row in sums]] = [row[2] for row in sums]
+            now = now.reshape(total.shape)
+            shares = now * np.outer(by_lang, by_topic)
+            least = (lowest.reshape(total.shape) * np.outer(by_lang, by_topic)).min() * n_tokens / shares.sum()
+            offs.append(max(np.abs(shares.sum(1) - lang_target).max(), np.abs(shares.sum(0) - topic_target).max()))
+            next_lang = (lang_target / (now @ by_topic)) ** pull
+            next_topic = (topic_target / (next_lang @ now)) ** pull
+            moved = max(np.abs(np.log(next_lang / by_lang)).max(), np.abs(np.log(next_topic / by_topic)).max())
+            settled = offs[-1] < TOLERANCE if pull == 1 else moved < SETTLED
+            if settled or pull == 1 and len(offs) > 5 and offs[-1] > 0.99 * offs[-6]:
+                break
+            by_lang, by_topic = next_lang, next_topic
+        if settled and least >= MIN_WEIGHT:
             break
-        by_lang = lang_target / (now @ by_topic)
-        by_topic = topic_target / (by_lang @ now)
-    return factors.drop("cells"), {(lang, topic): float(a * b) for lang, a in zip(langs, by_lang)
-                                   for topic, b in zip(topics, by_topic)}
+        by_lang, by_topic = np.ones(len(langs)), np.ones(len(topics))
+    if pull < 1:
+        _report_unmet(factors, {"language": (langs, shares.sum(1), lang_target), "topic": (topics, shares.sum(0), topic_target)})
+    return factors.select("source", "factor"), {(lang, topic): float(a * b) for lang, a in zip(langs, by_lang)
+                                                for topic, b in zip(topics, by_topic)}
+
+
+def _report_unmet(factors: DataFrame, sides: dict[str, tuple[list[str], np.ndarray, np.ndarray]]) -> None:
+    """Warn of the targets that are not met, the furthest first; of the sources only the furthest few are named."""
+    mass = sides["language"][1].sum()
+    off = F.abs(F.col("reached") / float(mass) - F.col("share"))
+    rows = factors.select("source", F.col("reached") / float(mass), "share", off.alias("off")).where(
+        F.col("off") >= TOLERANCE).orderBy(F.desc("off")).limit(UNMET_SOURCES).collect()
+    unmet = [("source", row[0], row[1], row[2]) for row in rows]
+    unmet += [(side, name, reached / mass, target) for side, (names, all_reached, all_targets) in sides.items()
+              for name, reached, target in zip(names, all_reached, all_targets) if abs(reached / mass - target) >= TOLERANCE]
+    unmet.sort(key=lambda u: -abs(u[2] - u[3]))
+    warnings.warn("mixing targets contradict each other and are met in part: " + ", ".join(
+        f"{side} {name!r} {reached:.4f} instead of {target:.4f}" for side, name, reached, target in unmet), stacklevel=3)
 
 
 def _scale(weighted: DataFrame, keep_share: float) -> float:
