@@ -23,8 +23,8 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import (championship, constructors, drivers, leadership, pace, races, results,
-                        season_points, standings, timing)
+from .operators import (audit, championship, constructors, drivers, forecast, leadership, pace, races, ratings,
+                        results, season_points, standings, timing)
 from .plans import catalog, layout, season_summary
 from .session import build_session
 from .sources import export, loader
@@ -32,7 +32,7 @@ from .streaming import live_points
 
 MODULES: tuple[ModuleType, ...] = (
     loader, catalog, export, results, drivers, constructors, races, timing, leadership, pace,
-    championship, season_points, standings, season_summary, layout, live_points)
+    championship, season_points, standings, ratings, audit, forecast, season_summary, layout, live_points)
 
 Job = Callable[[SparkSession, str], DataFrame]
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on: adaptive execution (runtime
 # broadcast choice, partition coalescing to an advisory size, skew
@@ -72,3 +72,10 @@ def new_run_id() -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "racelens", job, new_run_id())
+
+
+def through_storage(df: DataFrame, job: str) -> DataFrame:
+    """Write a table into a new shared folder and read it back, so that an executor lost later costs no recomputation."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

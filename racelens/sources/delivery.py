@@ -19,21 +19,17 @@ from pyspark.sql.types import StructType
 from ..functions.columns import NULL_MARKER
 from ..session import new_run_id
 from .loader import typed_columns
-from .tables import DELIVERED_NAMES, RAW_SCHEMAS, cast_to_schema, clean_column_name
+from .tables import DELIVERED_NAMES, RAW_SCHEMAS, cast_to_schema, clean_column_name, read_csv_text
 
 SCHEMAS = {**RAW_SCHEMAS, "seasons": "year int, url string"}
 # The delivered file of each table.
 FILES = {name: f"{DELIVERED_NAMES.get(name, name)}.csv" for name in SCHEMAS}
-# Tables with names and other free text, which may hold line breaks.  Their files are read whole by one
-# task; all others, which grow with every race, are split.
-FREE_TEXT = ("status_codes", "circuits", "constructors", "drivers", "races", "seasons")
 REPORT_SCHEMA = "table_name string, file_name string, loaded boolean, rows_loaded bigint, error string"
 
 
 def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One delivered file as its typed table: the null marker is null, all other text is unchanged."""
-    text = spark.read.csv(path, header=True, quote='"', escape='"', encoding="UTF-8", nullValue=NULL_MARKER,
-                          multiLine=name in FREE_TEXT)
+    text = read_csv_text(spark, path, nullValue=NULL_MARKER)
     named = text.toDF(*map(clean_column_name, text.columns))
     raw = cast_to_schema(named, StructType.fromDDL(SCHEMAS[name]))
     return raw.select(*typed_columns(raw))

@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,8 +150,13 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
 
 def latest_run(spark: SparkSession, target_dir: str) -> str:
     """Folder of the most recent committed load under ``target_dir``."""
-    runs = (spark.read.schema(REPORT_SCHEMA).json(os.path.join(target_dir, "*", "_report"))
-            .select(F.regexp_extract(F.input_file_name(), r"([^/]+)/_report/[^/]+$", 1).alias("run"))
+    try:
+        reports = spark.read.schema(REPORT_SCHEMA).json(os.path.join(target_dir, "*", "_report"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no committed load under {target_dir}") from error
+    runs = (reports.select(F.regexp_extract(F.input_file_name(), r"([^/]+)/_report/[^/]+$", 1).alias("run"))
             .agg(F.max("run").alias("run")).first())
     if runs is None or runs["run"] is None:
         raise FileNotFoundError(f"no committed load under {target_dir}")

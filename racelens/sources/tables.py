@@ -9,6 +9,7 @@ so every operator works on the data exactly as delivered.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,26 @@ def clean_column_name(name: str) -> str:
     return name.strip().replace(" ", "_").replace("-", "_")
 
 
+def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """A delivered CSV file or folder with every cell as text, line breaks in quoted text included.
+
+    Spark cuts large files at line ends and reads the parts in parallel, which would split a row at a line break in its text.
+    A first pass finds the files that hold such breaks by lines with an odd number of quotes.  Only these are read by one
+    task each.
+    """
+    def read(paths: list[str] | str, whole: bool) -> DataFrame:
+        return spark.read.csv(paths, header=True, quote='"', escape='"', encoding="UTF-8", multiLine=whole, **options)
+
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = {unquote(row[0]) for row in lines.filter(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()}
+    if not broken:
+        return read(path, whole=False)
+    others = [file for file in map(unquote, lines.inputFiles()) if file not in broken]
+    text = read(sorted(broken), whole=True)
+    return text.unionByName(read(others, whole=False)) if others else text
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a delivered CSV file: header row, comma, double-quoted text, UTF-8.
 
@@ -79,8 +100,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
     given, columns are cast to it by name (text that is not a valid value of
     the target type, such as the marker in a number column, becomes null).
     """
-    df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-          .option("encoding", "UTF-8").option("inferSchema", False).csv(path))
+    df = read_csv_text(spark, path)
     df = df.toDF(*[clean_column_name(c) for c in df.columns])
     if schema is None:
         return df

@@ -12,7 +12,8 @@ def test_every_job_is_found_and_described():
     assert {"load_tables", "register_views", "race_lead_changes", "live_season_points",
             "constructor_standings_consistency"} <= set(registry)
     for name, job in registry.items():
-        assert list(inspect.signature(job).parameters) == ["spark", "data_dir"], name
+        needed = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+        assert needed == ["spark", "data_dir"], name
         assert cli.describe(name, job), name
 
 

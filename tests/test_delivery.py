@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from racelens.sources.delivery import import_files, imported_table
+from racelens.sources.tables import read_table
 
 FILES = {"status_codes": "status.csv", "constructors": "constructors.csv", "seasons": "seasons.csv",
          "constructor_results": "constructor_results.csv"}
@@ -27,3 +28,18 @@ def test_each_file_loads_or_fails_alone(spark, tmp_path):
     again = {r.table_name: r.loaded for r in import_files(spark, str(source), target, FILES).collect()}
     assert not again["status_codes"]
     assert sorted(map(tuple, imported_table(spark, target, "status_codes").collect()), key=str) == first
+
+
+def test_line_breaks_survive_in_every_table(spark, tmp_path):
+    source, target = tmp_path / "in put", str(tmp_path / "out")
+    folder = source / "constructor_results.csv"
+    folder.mkdir(parents=True)
+    header = "constructorResultsId,raceId,constructorId,points,status\n"
+    (folder / "part-0.csv").write_text(header + '1,1,1,1.5,"two\nlines"\n2,1,2,0,\\N\n3,1,3,0,"""\n\n""D"\n', encoding="utf-8")
+    (folder / "part-1.csv").write_text(header + '4,1,1,0,"say ""D"""\n5,1,1,0,D\n', encoding="utf-8")
+    report = import_files(spark, str(source), target, {"constructor_results": "constructor_results.csv"}).collect()
+    assert [(r.loaded, r.rows_loaded) for r in report] == [(True, 5)]
+    loaded = {r.constructorResultsId: r.status for r in imported_table(spark, target, "constructor_results").collect()}
+    assert loaded == {1: "two\nlines", 2: None, 3: '"\n\n"D', 4: 'say "D"', 5: "D"}
+    raw = {r.constructorResultsId: r.status for r in read_table(spark, str(source), "constructor_results").collect()}
+    assert raw == {**loaded, 2: "\\N"}

@@ -13,7 +13,7 @@ from racelens.plans.catalog import VIEWS, ViewRegistrationError, register_views
 from racelens.plans.layout import FACT_TABLES, facts_by_season, read_latest_season
 from racelens.sources.export import export_csv, read_export
 from racelens.sources.loader import LoadedTables, load_tables
-from racelens.sources.tables import RAW_SCHEMAS, RaceTables, raw_schema, read_table
+from racelens.sources.tables import RAW_SCHEMAS, RAW_TABLES, RaceTables, raw_schema, read_table
 
 
 def empty_folder(spark, folder):
@@ -49,9 +49,9 @@ def test_delivered_status_file(spark, tmp_path):
 def test_empty_tables_load_and_read_back(spark, tmp_path):
     folder = empty_folder(spark, tmp_path / "raw")
     report = load_tables(spark, folder, str(tmp_path / "loaded")).collect()
-    assert {r.table_name for r in report} == set(RAW_SCHEMAS) and all(r.rows_written == 0 for r in report)
+    assert {r.table_name for r in report} == set(RAW_TABLES) and all(r.rows_written == 0 for r in report)
     loaded = LoadedTables(spark, str(tmp_path / "loaded"))
-    assert all(loaded.table(name).count() == 0 for name in RAW_SCHEMAS)
+    assert all(loaded.table(name).count() == 0 for name in RAW_TABLES)
 
 
 def test_season_layout_with_an_empty_table(spark, tmp_path):

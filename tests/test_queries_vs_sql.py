@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from racelens.operators import (championship, constructors, drivers, leadership, pace, races, results,
+from racelens.operators import (audit, championship, constructors, drivers, leadership, pace, races, results,
                                 season_points, standings, timing)
 from racelens.plans import season_summary
 from racelens.streaming import live_points
@@ -119,6 +119,7 @@ CASES = [
     ("qualifying_vs_race_pace", pace.run_qualifying_vs_race_pace, pace.QUALIFYING_VS_RACE_PACE_SQL, False),
     ("title_deciding_races", season_points.run_title_deciding_races,
      season_points.TITLE_DECIDING_RACES_SQL, False),
+    ("race_data_audit", audit.run_race_data_audit, audit.RACE_DATA_AUDIT_SQL, False),
     ("constructor_points_ledger", season_points.run_constructor_points_ledger,
      season_points.CONSTRUCTOR_POINTS_LEDGER_SQL, False),
 ]
