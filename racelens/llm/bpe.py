@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelens.llm.common import packed, read
+from racelens.llm.common import packed, read, worker_memory
 from racelens.llm.word_tokens import END, STAND_IN, WordEncoder, WordSplitter, default_tokenizer, tokenizer_json
 
 # Texts handed back to Spark at once.
@@ -109,9 +109,15 @@ class PairIndexBpe:
 
 
 def word_encoder(spec: str) -> WordEncoder:
-    """Encoder of whole texts for the tokenizer ``spec`` (its file's content)."""
-    splitter = WordSplitter(spec)
-    return WordEncoder(splitter, PairIndexBpe(splitter.model))
+    """Encoder of whole texts for the tokenizer ``spec`` (its file's content).
+
+    It keeps the words that it has learnt from one task of a worker to the next.
+    """
+    memory = worker_memory()
+    if memory.get("spec") != spec:
+        splitter = WordSplitter(spec)
+        memory["spec"], memory["encoder"] = spec, WordEncoder(splitter, PairIndexBpe(splitter.model))
+    return memory["encoder"]
 
 
 def id_decoder(spec: str) -> Callable[[bytes | None], str]:

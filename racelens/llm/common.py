@@ -6,7 +6,9 @@ characters; in Python that is ``text.encode().split()``, in Spark ``words``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def worker_memory() -> dict:
+    """Values that live as long as a Python worker, which outlasts a task; variables of shipped code do not."""
+    return vars(sys.modules.setdefault("_corpus_worker_memory", ModuleType("_corpus_worker_memory")))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns in one struct ``doc``, so that columns an operator adds cannot clash."""
     return docs.select(F.struct("*").alias("doc"))

@@ -98,6 +98,15 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (longer - shorter <= 1) & (head + tail >= longer - 1)
 
 
+# The row that a line's place is in.  Among very many rows some differ under one hash, but hardly under one doc_id as well.
+def _row() -> list[Column]:
+    return [F.col("at.doc_id").alias("of_id"), F.col("at.row_hash").alias("of_hash")]
+
+
+def _same_row(doc_id: str, row_hash: str) -> Column:
+    return F.col(doc_id).eqNullSafe(F.col("of_id")) & (F.col(row_hash) == F.col("of_hash"))
+
+
 def _exact_repeats(keys: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines that are equal to an earlier one."""
     repeated = firsts.where("n > 1").select("h", "h2", F.col("first.at").alias("first_at"))
@@ -108,9 +117,8 @@ def _candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``(id, at, line)``: the different lines that share a half with another; ``id`` ascends with ``at``."""
     halves = firsts.select("first.at", F.explode("first.halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    wanted = halves.join(shared, "half", "left_semi").groupBy("at.row_hash").agg(
-        F.array_sort(F.collect_set("at.line")).alias("wanted"))
-    texts = docs.select("doc_id", "text", _row_hash("doc_id", "text").alias("row_hash")).join(wanted, "row_hash")
+    wanted = halves.join(shared, "half", "left_semi").groupBy(*_row()).agg(F.array_sort(F.collect_set("at.line")).alias("wanted"))
+    texts = docs.select("doc_id", "text", _row_hash("doc_id", "text").alias("row_hash")).join(wanted, _same_row("doc_id", "row_hash"))
     lines = texts.select("doc_id", "row_hash", F.explode(let(F.split("text", "\n"), lambda all_lines: F.transform(
         "wanted", lambda i: F.struct(i.alias("line"), F.get(all_lines, i).alias("text")))))).select(
         F.struct("doc_id", "row_hash", F.col("col.line").alias("line")).alias("at"), F.col("col.text").alias("line"))
@@ -148,10 +156,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars:
     firsts = stored(keys.groupBy("h", "h2").agg(
         F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("n")), "lines")
     repeats = _exact_repeats(keys, firsts).unionAll(_near_repeats(_candidates(docs, firsts)))
-    drops = repeats.groupBy(F.col("at.row_hash").alias("of")).agg(F.collect_set("at.line").alias("drops"))
+    drops = repeats.groupBy(*_row()).agg(F.collect_set("at.line").alias("drops"))
 
     rows = packed(docs).withColumn("row_hash", _row_hash("doc.doc_id", "doc.text"))
-    joined = rows.join(drops, F.col("row_hash") == F.col("of"), "left")
+    joined = rows.join(drops, _same_row("doc.doc_id", "row_hash"), "left")
     left = let(F.split("doc.text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drops")), lambda i: F.get(lines, i)), "\n"))
     text = F.when(F.col("drops").isNull(), F.col("doc.text")).otherwise(left)

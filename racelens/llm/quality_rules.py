@@ -31,7 +31,8 @@ STOP_WORD_LANGS = ("en", "eng", "fr", "fra", "fre", "de", "deu", "ger", "es", "s
 class Rule(NamedTuple):
     """``metric`` must lie between ``least`` and ``most`` in texts of ``from_words`` words or more.
 
-    With ``langs`` the rule judges only texts labelled with one of these languages.
+    With ``langs`` the rule judges only texts labelled with one of these languages, with ``spaced`` only
+    texts that do, or do not, put spaces between words.
     """
 
     metric: str
@@ -39,15 +40,22 @@ class Rule(NamedTuple):
     most: float | None = None
     from_words: int = 0
     langs: tuple[str, ...] | None = None
+    spaced: bool | None = None
 
 
+# Scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.  A "word" of such a
+# text is a whole clause or line, so it is judged by characters and lines instead.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
 QUALITY_RULES = (
-    Rule("n_words", least=10),
+    Rule("n_words", least=10, spaced=True),
+    Rule("word_chars", least=40, spaced=False),
     Rule("repeat_ratio", most=0.20),
     Rule("symbol_ratio", most=0.10),
     Rule("stop_word_ratio", least=0.05, from_words=50, langs=STOP_WORD_LANGS),
     Rule("dup_line_ratio", most=0.50),
-    Rule("mean_word_chars", most=15.0, from_words=50),
+    Rule("symbols_per_char", most=0.05, spaced=False),
+    Rule("mean_word_chars", most=15.0, from_words=50, spaced=True),
 )
 
 
@@ -82,9 +90,15 @@ def text_metrics(text: Column) -> Column:
     marked = sorted({form for word in STOP_WORDS for form in (word, word.capitalize())})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
+    def unspaced(found: Column) -> Column:
+        # Texts of ordinary words need no closer look.
+        chars = F.length(text)
+        own = F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", ""))
+        return F.when((F.size(found) < 10) | (chars > 10 * F.size(found)), 2 * own > chars).otherwise(False)
+
     def counts(found: Column) -> Column:
         return F.struct(
-            F.size(found).cast("bigint").alias("n_words"),
+            F.size(found).cast("bigint").alias("n_words"), unspaced(found).alias("unspaced"),
             F.aggregate(found, F.lit(0).cast("bigint"), lambda total, w: total + F.length(w)).alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("bigint").alias("n_symbols"),
             let(lines, lambda all_lines: F.struct(
@@ -100,6 +114,7 @@ def _ratios(m: Column) -> dict[str, Column]:
     per_word = F.greatest(m["n_words"], F.lit(1))
     return {"n_words": m["n_words"], "repeat_ratio": m["n_repeat_words"] / per_word,
             "symbol_ratio": m["n_symbols"] / per_word, "stop_word_ratio": m["n_stop_words"] / per_word,
+            "word_chars": m["word_chars"], "symbols_per_char": m["n_symbols"] / F.greatest(m["word_chars"], F.lit(1)),
             "dup_line_ratio": m["lines"]["dup"] / F.greatest(m["lines"]["all"], F.lit(1)),
             "mean_word_chars": m["word_chars"] / per_word}
 
@@ -117,6 +132,8 @@ def passes(metrics: Column, lang: Column, rules: tuple[Rule, ...] = QUALITY_RULE
         value, applies = ratios[rule.metric], metrics["n_words"] >= rule.from_words
         if rule.langs is not None:
             applies &= lang.isin(list(rule.langs))
+        if rule.spaced is not None:
+            applies &= metrics["unspaced"] != F.lit(rule.spaced)
         if rule.least is not None:
             verdict &= ~applies | (value >= rule.least)
         if rule.most is not None:
@@ -140,7 +157,10 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> D
 
 
 def keep_quality(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
-    """The rows of ``docs`` whose text meets every rule, all columns unchanged."""
+    """The rows of ``docs`` whose text meets every rule, all columns unchanged.
+
+    A null text counts as empty and is dropped; repeated rows are judged alike, and texts are read whole.
+    """
     judged = docs.select(F.struct("*").alias("doc"), _lang(docs).alias("lang")).withColumn("m", text_metrics(F.col("doc.text")))
     return judged.where(passes(F.col("m"), F.col("lang"), rules)).select("doc.*")
 

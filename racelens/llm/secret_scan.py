@@ -176,7 +176,7 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
 
     ``known`` holds the known forms, ``random`` further strings that pass the tests and
     overlap none of them; ``kind`` is a place in ``KINDS``.  A null text counts as empty; an empty table
-    gives no rows.  At most ``false_share`` of the random finds are expected to be ordinary strings.
+    gives no rows, and repeated rows are searched alike.  A string without any digit is not tested for randomness.  At most ``false_share`` of the random finds are expected to be ordinary strings.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     tested = stored(docs.select("doc_id", known_spans(text).alias("known"), _tested(text).alias("tested")), "secrets")

@@ -150,9 +150,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     Of rows with the same doc_id and text one stays.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).where("kept").select("row_hash").distinct()
-    rows = packed(docs).withColumn("row_hash", F.xxhash64("doc.doc_id", "doc.text"))
-    return rows.join(kept, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("doc.*")
+    # Among very many rows some differ under one hash, but hardly under one doc_id as well.
+    kept = near_duplicates(docs, shingle_words, max_bits).where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("row_hash").alias("kept_hash")).distinct()
+    rows = packed(docs).select("doc", F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.doc_id", "doc.text").alias("row_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("row_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

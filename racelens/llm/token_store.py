@@ -1,29 +1,27 @@
 """Binary store of token ids that gives quick access to single documents.
 
-A store is a folder of shard files in ascending order of documents.  Each document is one zstandard
-frame, packed with a dictionary shared by all, which is what makes short documents small.
-A shard holds the frames, then an index of documents and offsets as an Arrow stream,
-then the index's offset (8 bytes) and the dictionary's SHA-256 (32 bytes).  The dictionary lies beside the shards.
+Each document is one zstandard frame, packed with a dictionary shared by all, which is what makes short documents small.
+A store is a Parquet table of blocks in ascending order of documents.  A block holds the frames of some documents one after
+another, the index of their ids and offsets, and the SHA-256 of the dictionary, which lies beside the blocks.
+Spark writes and reads the files, so a store can lie wherever Spark's tables can, and a task that runs twice leaves nothing
+behind.
 """
 
 from __future__ import annotations
 
 import hashlib
-import struct
-import uuid
 from collections.abc import Iterator
 from itertools import accumulate
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelens.llm.bpe import word_encoder
-from racelens.llm.common import read, stored
+from racelens.llm.common import read
 from racelens.llm.word_tokens import WordEncoder, default_tokenizer, tokenizer_json
 from racelens.session import job_dir
 
@@ -31,29 +29,23 @@ END_ID = 2
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 4000
-BATCH_DOCS = 500
-_TRAILER = "<Q32s"
-_TRAILER_BYTES = struct.calcsize(_TRAILER)
-_INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
-
-
-class Shard(NamedTuple):
-    """One file of a store; ``start`` counts the ids in the shards before it."""
-
-    path: str
-    start: int
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+# A block ends after this many documents or bytes.
+BLOCK_DOCS, BLOCK_BYTES = 200, 1 << 20
+_BLOCK = pa.schema([("shard", pa.int32()), ("first_token", pa.int64()), ("least_id", pa.int64()), ("most_id", pa.int64()),
+                    ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
+                    ("dictionary", pa.binary()), ("frames", pa.binary())])
+BLOCK_SCHEMA = ("shard int, first_token bigint, least_id bigint, most_id bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
+                "offsets array<bigint>, dictionary binary, frames binary")
 
 
 def _train_dictionary(docs: DataFrame, encoder: WordEncoder) -> bytes:
-    """Dictionary from about ``SAMPLE_DOCS`` documents spread over the table, each up to ``SAMPLE_CHARS``."""
+    """Dictionary from about ``SAMPLE_DOCS`` pieces of text, each from another document and from anywhere in it."""
     every = max(1, docs.count() // SAMPLE_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(every)) == 0)
-    texts = sample.select(F.substring("text", 1, SAMPLE_CHARS).cast("binary")).toArrow().column(0)
-    ids = list(encoder(texts))
+    drawn = F.xxhash64("doc_id", F.lit("sample"))
+    start = 1 + F.pmod(drawn, F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS))
+    pieces = docs.where(F.pmod(drawn, F.lit(every)) == 0).select(
+        F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).cast("binary")).toArrow().column(0)
+    ids = list(encoder(pieces.combine_chunks()))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -61,95 +53,92 @@ def _train_dictionary(docs: DataFrame, encoder: WordEncoder) -> bytes:
         return b"".join(ids)[:DICTIONARY_BYTES]
 
 
-def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> list[Shard]:
+def write_token_ids(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode ``docs(doc_id, text)``, append ``end_id`` to each document, and write a store into a new folder.
 
-    Documents stand in ascending order of doc_id, null first, ties by text.  A null text has only the end id.  A task
-    that runs twice leaves a file that no shard names.  An empty table gives no shards.
+    Documents stand in ascending order of doc_id, null first, ties by text.  A null text has only the end id.  An empty
+    table gives an empty store.  A very long text is a block of its own.
     """
     spec = tokenizer_json(tokenizer or default_tokenizer())
     dictionary = _train_dictionary(docs, word_encoder(spec))
-    target, inner = _file_system(folder)
-    target.create_dir(inner, recursive=True)
-    with target.open_output_stream(f"{inner}/dictionary") as out:
-        out.write(dictionary)
-    end = end_id.to_bytes(4, "little")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(spec)
-        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
-        system, inner = _file_system(folder)
-        name, offset, index = f"{uuid.uuid4().hex}.ids", 0, []
-        with system.open_output_stream(f"{inner}/{name}") as out:
-            for batch in batches:
-                offsets, counts = [], []
-                for ids in encoder(batch.column("text")):
-                    offsets.append(offset)
-                    counts.append(len(ids) // 4 + 1)
-                    offset += out.write(pack(ids + end))
-                index.append(pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(offsets, pa.int64()), pa.array(counts, pa.int64())], schema=_INDEX))
-            with pa.ipc.new_stream(out, _INDEX) as stream:
-                for part in index:
-                    stream.write_batch(part)
-            out.write(struct.pack(_TRAILER, offset, hashlib.sha256(dictionary).digest()))
-        total = sum(sum(part.column("n_tokens").to_pylist()) for part in index)
-        if total:
-            yield pa.RecordBatch.from_pylist([{"place": TaskContext.get().partitionId(), "name": name, "n_tokens": total}])
+    docs.sparkSession.createDataFrame([(dictionary,)], "dictionary binary").coalesce(1).write.parquet(f"{folder}/dictionary")
+    digest, end = hashlib.sha256(dictionary).digest(), end_id.to_bytes(4, "little")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, shard, first_token = word_encoder(spec), TaskContext.get().partitionId(), 0
+        compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+
+        def block(ids: list[int | None], counts: list[int], frames: list[bytes]) -> pa.RecordBatch:
+            known = [doc_id for doc_id in ids if doc_id is not None]
+            row = {"shard": shard, "first_token": first_token, "least_id": min(known, default=None), "most_id": max(known, default=None),
+                   "doc_ids": ids, "n_tokens": counts, "offsets": [0, *accumulate(map(len, frames))], "dictionary": digest,
+                   "frames": b"".join(frames)}
+            return pa.RecordBatch.from_pylist([row], schema=_BLOCK)
+
+        for batch in batches:
+            ids, counts, frames, size = [], [], [], 0
+            for doc_id, packed in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text"))):
+                frames.append(compress(packed + end))
+                ids.append(doc_id)
+                counts.append(len(packed) // 4 + 1)
+                size += len(frames[-1])
+                if len(ids) == BLOCK_DOCS or size >= BLOCK_BYTES:
+                    yield block(ids, counts, frames)
+                    first_token += sum(counts)
+                    ids, counts, frames, size = [], [], [], 0
+            if ids:
+                yield block(ids, counts, frames)
+                first_token += sum(counts)
 
     ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    written = stored(ordered.mapInArrow(write, "place bigint, name string, n_tokens bigint"), "token-shards")
-    shards = written.orderBy("place").collect()
-    starts = accumulate((shard["n_tokens"] for shard in shards), initial=0)
-    return [Shard(f"{folder}/{shard['name']}", start) for shard, start in zip(shards, starts)]
-
-
-class ShardReader:
-    """Single documents of one shard file: only the index and the frames asked for are read."""
-
-    def __init__(self, path: str):
-        system, inner = _file_system(path)
-        self._file = system.open_input_file(inner)
-        size = self._file.size()
-        index_at, digest = struct.unpack(_TRAILER, self._file.read_at(_TRAILER_BYTES, size - _TRAILER_BYTES))
-        index = pa.BufferReader(self._file.read_at(size - _TRAILER_BYTES - index_at, index_at))
-        self.index = pa.ipc.open_stream(index).read_all().combine_chunks()
-        self._offsets = [*self.index.column("offset").to_pylist(), index_at]
-        with system.open_input_stream(f"{inner.rpartition('/')[0]}/dictionary") as stream:
-            dictionary = stream.read()
-        if hashlib.sha256(dictionary).digest() != digest:
-            raise ValueError(f"{path} was written with another dictionary")
-        self._unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
-
-    def ids(self, first: int, last: int) -> list[bytes]:
-        """Packed ids of the documents in places ``first`` to ``last`` (exclusive) of the index."""
-        offsets = self._offsets[first:last + 1]
-        frames = self._file.read_at(offsets[-1] - offsets[0], offsets[0])
-        return [self._unpack(frames[a - offsets[0]:b - offsets[0]]) for a, b in zip(offsets, offsets[1:])]
-
-
-def read_token_ids(spark: SparkSession, shards: list[Shard]) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` of all documents of a store; ``start`` counts the ids of all documents before."""
+    # The frames are packed already.
+    ordered.mapInArrow(pack, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
+
+
+def _unpacked(spark: SparkSession, folder: str, blocks: DataFrame) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids)`` of the documents in ``blocks``, which have the column ``start``."""
+    dictionary = spark.read.schema("dictionary binary").parquet(f"{folder}/dictionary").first()["dictionary"]
+    digest = hashlib.sha256(dictionary).digest()
+
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(dictionary))).decompress
         for batch in batches:
-            for place in batch.column("id").to_pylist():
-                reader, start = ShardReader(shards[place].path), shards[place].start
-                for first in range(0, reader.index.num_rows, BATCH_DOCS):
-                    part = reader.index.slice(first, BATCH_DOCS)
-                    counts = part.column("n_tokens").to_pylist()
-                    starts = list(accumulate(counts, initial=start))
-                    start = starts.pop()
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": part.column("doc_id").combine_chunks(), "start": pa.array(starts, pa.int64()),
-                        "n_tokens": pa.array(counts, pa.int64()),
-                        "ids": pa.array(reader.ids(first, first + part.num_rows), pa.binary())})
-
-    places = spark.range(0, len(shards), 1, max(1, len(shards)))
-    return places.mapInArrow(load, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+            for place in range(batch.num_rows):
+                start, doc_ids, counts, offsets, written_with, frames = (batch.column(name)[place] for name in (
+                    "start", "doc_ids", "n_tokens", "offsets", "dictionary", "frames"))
+                if written_with.as_py() != digest:
+                    raise ValueError(f"{folder} was written with another dictionary")
+                data, cuts = memoryview(frames.as_buffer()), offsets.as_py()
+                starts = start.as_py() + np.cumsum([0, *counts.as_py()])[:-1]
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids.values, pa.array(starts, pa.int64()), counts.values,
+                     pa.array([unpack(data[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    names=["doc_id", "start", "n_tokens", "ids"])
+
+    needed = blocks.select("start", "doc_ids", "n_tokens", "offsets", "dictionary", "frames")
+    return needed.mapInArrow(load, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+
+def read_token_ids(spark: SparkSession, folder: str, doc_id: int | None = None) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids)`` of all documents of a store; ``start`` counts the ids of all documents before.
+
+    With ``doc_id``, only blocks that can hold it are read, by the ranges that the files keep of each block.
+    """
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks")
+    # One row per writing task: its ids follow those of the tasks before.
+    shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("total"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    if doc_id is not None:
+        blocks = blocks.where((F.col("least_id") <= doc_id) & (F.col("most_id") >= doc_id))
+    placed = blocks.join(starts, "shard").withColumn("start", F.col("before") + F.col("first_token"))
+    found = _unpacked(spark, folder, placed)
+    return found if doc_id is None else found.where(F.col("doc_id") == doc_id)
 
 
 def run_token_store(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents to a token store and read it back: place, length and checksum of each document's ids."""
-    shards = write_token_ids(read(spark, data_dir, "documents"), job_dir(spark, "token-store"), tokenizer)
-    return read_token_ids(spark, shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    folder = job_dir(spark, "token-store")
+    write_token_ids(read(spark, data_dir, "documents"), folder, tokenizer)
+    return read_token_ids(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

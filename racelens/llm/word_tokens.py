@@ -11,14 +11,20 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 END = "</w>"
 # Words kept per task; the store is emptied when full, which costs time but changes no id.
-STORED_WORDS = 1_000_000
+STORED_WORDS = 500_000
+# Texts whose new words are learnt at once, and those whose ids are put together at once.
+PART_BYTES = 16 << 20
+ROWS_AT_ONCE = 200
 
 
 def default_tokenizer() -> str:
@@ -86,39 +92,60 @@ class WordEncoder:
     def __init__(self, splitter: WordSplitter, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
         self._splitter, self._encode = splitter, encode_pieces
         self._fixed = {" ": _GAP, **{id_: id_.to_bytes(4, "little") for id_ in splitter.added.values()}}
-        self._words: dict[bytes, bytes] = {}
+        self._words: dict[str, bytes] = {"": b""}
         self._pieces: dict[str | int, bytes] = dict(self._fixed)
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text of a binary array, null as empty.
 
-        Texts are split twice and their ids given one by one, since a batch's words and ids take many times the
-        room of its texts.
+        Texts are encoded some megabytes at a time, since their words take several times their room.
         """
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + PART_BYTES, side="right")))
+            yield from self._encode_part(texts.slice(start, end - start))
+            start = end
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        # Arrow splits at the six ASCII white-space characters and numbers the different words, so Python only sees each once.
+        split = pc.ascii_split_whitespace(texts.fill_null(b"").cast(pa.large_string()))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._words) > STORED_WORDS:
-            self._words, self._pieces = {}, dict(self._fixed)
-        found: set[bytes] = set()
-        for text in texts:
-            found.update((text.as_py() or b"").split())
-        fresh = list(found.difference(self._words))
-        del found
+            self._words, self._pieces = {"": b""}, dict(self._fixed)
+        fresh = [word for word in words if word not in self._words]
         if fresh:
             self._learn(fresh)
-        ids_of = self._words.__getitem__
-        for text in texts:
-            yield b"".join(map(ids_of, (text.as_py() or b"").split()))
-
-    def _learn(self, fresh: list[bytes]) -> None:
-        plain, other = [], []
-        for word, text in zip(fresh, b" ".join(fresh).decode().split(" "), strict=True):
-            (other if _NOT_PLAIN(text) else plain).append((word, text))
-        pieces = self._splitter.plain([text for _, text in plain])
-        for _, text in other:
-            pieces += [" ", *self._splitter.other(text)]
+        packed = [self._words[word] for word in words]
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        first = np.cumsum(lengths) - lengths
+        places = found.indices.to_numpy(zero_copy_only=False)
+        cuts = split.offsets.to_numpy() - split.offsets[0].as_py()
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            # Each word's ids, one word after another.
+            within = cuts[start:start + ROWS_AT_ONCE + 1]
+            at = places[within[0]:within[-1]]
+            ends = np.concatenate([[0], np.cumsum(lengths[at])])
+            taken = np.arange(ends[-1]) + np.repeat(first[at] - ends[:-1], lengths[at])
+            data = ids[taken].tobytes()
+            for one, other in pairwise((4 * ends[within - within[0]]).tolist()):
+                yield data[one:other]
+
+    def _learn(self, fresh: list[str]) -> None:
+        plain: list[str] = []
+        other: list[str] = []
+        for word in fresh:
+            (other if _NOT_PLAIN(word) else plain).append(word)
+        pieces = self._splitter.plain(plain)
+        for word in other:
+            pieces += [" ", *self._splitter.other(word)]
         new = list(set(pieces).difference(self._pieces))
         self._pieces.update(zip(new, self._encode(new), strict=True))
         # No id has four bytes of 255, so the gaps between words split the ids again.
         ids = b"".join(map(self._pieces.__getitem__, pieces)).split(_GAP)
         if not plain:
             ids = ids[1:]
-        self._words.update(zip((word for word, _ in [*plain, *other]), ids, strict=True))
+        self._words.update(zip([*plain, *other], ids, strict=True))
