@@ -169,18 +169,24 @@ def _parts(texts: pa.Array) -> Iterator[list[list[bytes]]]:
 
 
 _RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in Run._fields]))
+_FOUND = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+
+
+def _search(texts: pa.Array) -> Iterator[list[pa.Array]]:
+    """Runs and collapsed texts of a binary array, some texts at a time."""
+    for part in _parts(texts):
+        runs = runs_of_texts(part)
+        yield [pa.array([[run._asdict() for run in of_text] for of_text in runs], _RUNS),
+               pa.array(map(without_repeats, part, runs), pa.binary()).cast(pa.string())]
 
 
 def periodic_runs(text: Column) -> Column:
     """Struct of a text's ``runs``, ordered by start and period, and of the text without their repeats, ``collapsed``."""
-    @F.arrow_udf("struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>")
+    @F.arrow_udf(f"struct<{_FOUND}>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _parts(batch):
-                runs = runs_of_texts(part)
-                collapsed = pa.array(map(without_repeats, part, runs), pa.binary()).cast(pa.string())
-                listed = pa.array([[run._asdict() for run in of_text] for of_text in runs], _RUNS)
-                yield pa.StructArray.from_arrays([listed, collapsed], ["runs", "collapsed"])
+            for columns in _search(batch):
+                yield pa.StructArray.from_arrays(columns, ["runs", "collapsed"])
 
     return found(text.cast("binary"))
 
@@ -191,7 +197,16 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
     A null or empty text has no runs and an empty collapsed text; a null doc_id stays null, other columns are ignored, and an
     empty table gives no rows.  Texts are searched whole: a task's memory grows with its longest text.
     """
-    return docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for columns in _search(batch.column("text")):
+                ids = batch.column("doc_id").slice(done, len(columns[0]))
+                yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "runs", "collapsed"])
+                done += len(ids)
+
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(search, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_FOUND}")
 
 
 def drop_periodic_repeats(docs: DataFrame) -> DataFrame:
