@@ -12,7 +12,7 @@ import os
 import pytest
 
 from racelens.operators import (audit, championship, constructors, drivers, leadership, pace, races, results,
-                                season_points, standings, timing)
+                                season_points, standings, strategy, streaks, timing)
 from racelens.plans import season_summary
 from racelens.streaming import live_points
 
@@ -122,6 +122,8 @@ CASES = [
     ("race_data_audit", audit.run_race_data_audit, audit.RACE_DATA_AUDIT_SQL, False),
     ("constructor_points_ledger", season_points.run_constructor_points_ledger,
      season_points.CONSTRUCTOR_POINTS_LEDGER_SQL, False),
+    ("pit_window_rivals", strategy.run_pit_window_rivals, strategy.PIT_WINDOW_RIVALS_SQL, False),
+    ("driver_streaks", streaks.run_driver_streaks, streaks.DRIVER_STREAKS_SQL, False),
 ]
 
 # sf0.1 holds rare rows the smaller copies lack (an unclassified first place, for one).
