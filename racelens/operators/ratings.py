@@ -39,21 +39,24 @@ def team_mate_duels(results: DataFrame) -> DataFrame:
     placed = results.filter(F.col("positionOrder") > 0).select("raceId", "constructorId", "driverId", "positionOrder")
     other = placed.withColumnsRenamed({"driverId": "opponentId", "positionOrder": "opponentOrder"})
     # A team has few cars in a race, so the pairs stay in proportion to the results.
-    met = placed.join(other, ["raceId", "constructorId"]).filter(
+    met = placed.join(other.hint("merge"), ["raceId", "constructorId"]).filter(
         (F.col("driverId") != F.col("opponentId")) & (F.col("positionOrder") != F.col("opponentOrder")))
     return met.groupBy("driverId", "opponentId").agg(
         F.count("*").alias("duels"), F.count_if(F.col("positionOrder") < F.col("opponentOrder")).alias("won"))
 
 
 def _with_step(duels: DataFrame, drivers: DataFrame) -> DataFrame:
-    """``drivers`` with ``step``: how far the log strength ``x`` is from wins over what a unit of strength would win."""
-    opponents = drivers.select(F.col("driverId").alias("opponentId"), F.exp("x").alias("other"))
-    own = drivers.select("driverId", F.exp("x").alias("own"))
+    """``drivers`` with ``step``: how far the log strength ``x`` is from wins over what a unit of strength would win.
+
+    The joins are made by shuffles at any size: broadcasts would pass all strengths through one process in every round.
+    """
+    opponents = drivers.select(F.col("driverId").alias("opponentId"), F.exp("x").alias("other")).hint("shuffle_hash")
+    own = drivers.select("driverId", F.exp("x").alias("own")).hint("shuffle_hash")
     expected = (duels.join(opponents, "opponentId").join(own, "driverId").groupBy("driverId")
                 .agg(F.sum(F.col("duels") / (F.col("own") + F.col("other"))).alias("per_strength")))
     share = F.col("per_strength") + IMAGINARY / (F.exp("x") + 1)
     step = F.log((F.col("won") + IMAGINARY / 2) / share) - F.col("x")
-    return drivers.join(expected, "driverId").withColumn("step", step).drop("per_strength")
+    return drivers.join(expected.hint("shuffle_hash"), "driverId").withColumn("step", step).drop("per_strength")
 
 
 def strengths(duels: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:

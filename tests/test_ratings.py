@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from racelens.operators.ratings import DUEL_COUNTS_SQL, driver_skill_ratings, run_driver_skill_ratings, strengths, team_mate_duels
+from racelens.operators.ratings import (DUEL_COUNTS_SQL, _with_step, driver_skill_ratings, run_driver_skill_ratings, strengths,
+                                        team_mate_duels)
 
 from .conftest import data_root, duck_over
+from .test_plans import formatted_plan
 
 
 def exact(duels):
@@ -54,3 +57,17 @@ def test_duels_of_the_tables_match_sql(spark):
     folder = f"{data_root()}/odd"
     want = set(duck_over(folder).execute(DUEL_COUNTS_SQL).fetchall())
     assert {tuple(r)[:4] for r in run_driver_skill_ratings(spark, folder).collect()} == want
+
+
+def test_rounds_send_no_strengths_to_every_task(spark, capsys, tmp_path):
+    def stored(df, name):
+        # Spark knows the size of stored tables, and these are small.
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    duels = stored(table(spark, {(1, 2): 3, (2, 3): 1}), "duels")
+    none = F.array().cast("array<double>")
+    drivers = duels.groupBy("driverId").agg(F.sum("won").alias("won")).select("*", F.lit(0.0).alias("x"), none.alias("steps"))
+    results = spark.createDataFrame([(1, 1, 1, 1), (1, 1, 2, 2)], "raceId long, constructorId long, driverId long, positionOrder int")
+    for made in (_with_step(duels, stored(drivers, "drivers")), team_mate_duels(stored(results, "results"))):
+        assert "Broadcast" not in formatted_plan(made, capsys)
