@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import RaceTables
@@ -43,12 +43,19 @@ def _of_results(results: DataFrame, status_codes: DataFrame) -> DataFrame:
 
 
 def _of_laps(lap_times: DataFrame) -> DataFrame:
-    rows = lap_times.select("raceId", "driverId", "lap", "position", F.col("driverId").alias("holder"))
-    counted = rows.groupingSets([["raceId", "driverId", "lap"], ["raceId", "lap", "position"]], "raceId", "driverId", "lap", "position").agg(
-        (F.grouping("driverId") == 0).alias("of_car"), (F.min("holder") != F.max("holder")).alias("shared"))
+    # A car's laps in one position are the bits of a few numbers, one for every 64 laps, so few rows are shuffled.
+    # A missing lap number counts as one lap.
+    held = lap_times.groupBy("raceId", "driverId", "position", F.shiftright("lap", 6).alias("part")).agg(
+        F.expr("bit_or(coalesce(shiftleft(1L, CAST(lap & 63 AS int)), 1L))").alias("laps"))
+    others = (Window.partitionBy("raceId", "position", "part").orderBy("driverId")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    named = F.when(F.col("driverId").isNotNull(), F.col("laps"))
+    shared = held.withColumn("shared", named.bitwiseAND(F.bit_or(named).over(others)))
+    counted = shared.groupingSets([["raceId", "driverId", "part"], ["raceId", "position", "part"]], "raceId", "driverId", "position", "part").agg(
+        (F.grouping("driverId") == 0).alias("of_car"), F.bit_or("laps").alias("laps"), F.bit_or("shared").alias("shared"))
     return counted.groupBy("raceId", "of_car", "driverId").agg(
-        F.count_if("of_car").alias("timed_laps"), F.count_if(~F.col("of_car") & F.col("shared")).alias("shared_positions")).withColumn(
-        "timed_laps", F.when(F.col("of_car"), F.col("timed_laps")))
+        F.sum(F.when(F.col("of_car"), F.bit_count("laps"))).alias("timed_laps"),
+        F.sum(F.when(~F.col("of_car"), F.bit_count("shared"))).alias("shared_positions"))
 
 
 def race_data_audit(races: DataFrame, results: DataFrame, lap_times: DataFrame, pit_stops: DataFrame,

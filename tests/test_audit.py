@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from racelens.operators.audit import race_data_audit
+from racelens.operators.audit import _of_laps, race_data_audit
+
+from .test_plans import formatted_plan, plan_nodes
 
 CLEAN = {"cars": {1: (1, 1, 3), 2: (2, 2, 3)}, "standings": [1, 2]}      # driver: (order, grid, laps)
 
@@ -42,3 +44,18 @@ def test_each_rule_finds_its_fault(spark):
     assert build(spark, races) == {
         (2, "no_results", 1), (3, "winner_count", 1), (4, "repeated_driver", 1), (5, "repeated_grid", 1), (6, "unknown_status", 2),
         (7, "lap_count", 1), (8, "shared_position", 2), (9, "late_stop", 2), (10, "no_standings", 1)}
+
+
+def test_laps_beyond_the_first_64(spark):
+    # Three cars share position 2 on laps 63 to 65 and 128; car 1 has a lap too many.
+    cars = {1: (1, 1, 129), 2: (2, 2, 130), 3: (3, 3, 130), 4: (4, 4, 130)}
+    extra = [(car, lap, 2) for car in (3, 4) for lap in (63, 64, 65, 128)]
+    assert build(spark, {1: {"cars": cars, "standings": [1], "laps": [*extra, (1, 130, 1)]}}) == {
+        (1, "shared_position", 4), (1, "lap_count", 1)}
+
+
+def test_laps_are_combined_before_they_are_counted_in_two_ways(spark, capsys):
+    laps = spark.createDataFrame([(1, 1, 1, 1)], "raceId long, driverId long, lap int, position int")
+    names = [name for _, name, _ in plan_nodes(formatted_plan(_of_laps(laps), capsys))]
+    # The plan is printed from the result down to the rows.
+    assert "Exchange" in names[names.index("Expand"):]
