@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import unmark, whole_number
 from ..session import new_run_id, shared_dir
@@ -66,12 +67,32 @@ def foreign_keys(name: str, df: DataFrame) -> list[str]:
     return [c for c in PARENTS if c in df.columns and KEYS.get(name) != c]
 
 
-def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+def orphan_keys(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame | None:
+    """Combinations of a table's foreign keys (named ``_<key>``) that fail, with the failing ones as ``_failing``.
+
+    None for a table without foreign keys.
+    """
+    fks = foreign_keys(name, df)
+    if not fks:
+        return None
+    checked = df.select(*fks).distinct()
+    for c in fks:
+        parent = raw[PARENTS[c]]
+        keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()
+                .withColumn(f"_has_{c}", F.lit(True)))
+        checked = checked.join(keys, c, "left")
+    orphaned = F.array_compact(F.array(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks]))
+    return (checked.select(*[F.col(c).alias(f"_{c}") for c in fks], orphaned.alias("_failing"))
+            .filter(F.size("_failing") > 0))
+
+
+def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame], orphans: DataFrame | None = None) -> DataFrame:
     """Deduplicated, typed rows plus ``failing_columns`` and ``load_status``.
 
     ``failing_columns`` names every foreign key (in the order raceId,
     driverId, constructorId, circuitId, statusId) whose value is missing from
     its parent, null for a clean row.  A null key has no parent and fails.
+    ``orphans`` are the table's :func:`orphan_keys` where they are stored already.
     """
     # Repeats are dropped by an aggregation over all columns: copies collapse
     # map-side before the shuffle, so a row delivered a million times costs
@@ -83,15 +104,7 @@ def flag_orphans(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFra
         # Keys are checked on their distinct combinations, and only those that
         # fail are joined back: few rows in a sound delivery, so the table
         # itself need not be shuffled by any of its keys.
-        checked = df.select(*fks).distinct()
-        for c in fks:
-            parent = raw[PARENTS[c]]
-            keys = (parent.select(F.col(KEYS[PARENTS[c]]).alias(c)).distinct()
-                    .withColumn(f"_has_{c}", F.lit(True)))
-            checked = checked.join(keys, c, "left")
-        orphaned = F.array_compact(F.array(*[F.when(F.col(f"_has_{c}").isNull(), F.lit(c)) for c in fks]))
-        orphans = (checked.select(*[F.col(c).alias(f"_{c}") for c in fks], orphaned.alias("_failing"))
-                   .filter(F.size("_failing") > 0))
+        orphans = orphan_keys(name, df, raw) if orphans is None else orphans
         same_keys = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in fks]
         flagged, failing = flagged.join(orphans, same_keys, "left"), F.col("_failing")
     typed = typed_columns(flagged.select(*df.columns))
@@ -112,15 +125,21 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
     """
     run_dir = os.path.join(target_dir, new_run_id())
     raw = {name: read_table(spark, source_dir, name, fmt) for name in RAW_TABLES}
-    outputs = {name: flag_orphans(name, raw[name], raw) for name in tables}
-    schemas = {name: out.schema for name, out in outputs.items()}
 
-    def write(name: str) -> None:
-        (outputs[name].write.mode("errorifexists").partitionBy(STATUS)
-         .parquet(os.path.join(run_dir, name)))
+    def write(name: str) -> StructType:
+        orphans = orphan_keys(name, raw[name], raw)
+        if orphans is not None:
+            # Once stored, their size is known before the join is planned: few are sent to the table's rows,
+            # which are then not shuffled again.
+            path = os.path.join(run_dir, "_orphan_keys", name)
+            orphans.write.mode("errorifexists").parquet(path)
+            orphans = spark.read.schema(orphans.schema).parquet(path)
+        out = flag_orphans(name, raw[name], raw, orphans)
+        out.write.mode("errorifexists").partitionBy(STATUS).parquet(os.path.join(run_dir, name))
+        return out.schema
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs or len(tables))) as pool:
-        list(pool.map(write, tables))
+        schemas = dict(zip(tables, pool.map(write, tables), strict=True))
     read = None
     for name in tables:
         part = raw[name].agg(F.count(F.lit(1)).alias("rows_read")).select(

@@ -14,7 +14,7 @@ import pytest
 
 from racelens.operators import leadership, timing
 from racelens.plans import season_summary
-from racelens.sources.loader import flag_orphans
+from racelens.sources.loader import flag_orphans, orphan_keys
 from racelens.sources.tables import RAW_TABLES, read_table
 
 from .conftest import data_root
@@ -104,3 +104,14 @@ def test_loader_combines_copies_before_the_shuffle(spark, capsys):
     for i in lap_scans:
         path = nodes_up_to_first_aggregate(nodes, i)
         assert path[-1] == "HashAggregate" and "Exchange" not in path
+
+
+def test_loader_shuffles_rows_once_when_few_keys_fail(spark, capsys, tmp_path):
+    folder = os.path.join(data_root(), "odd")
+    raw = {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    path = str(tmp_path / "keys")
+    keys = orphan_keys("lap_times", raw["lap_times"], raw)
+    keys.write.parquet(path)
+    stored = spark.read.schema(keys.schema).parquet(path)
+    nodes = plan_nodes(formatted_plan(flag_orphans("lap_times", raw["lap_times"], raw, stored), capsys))
+    assert [name for _, name, _ in nodes].count("Exchange") == 1
