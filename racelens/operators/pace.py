@@ -1,8 +1,8 @@
 """Pace of cars within a race: elapsed time and gaps lap by lap, and qualifying against race pace.
 
-Rows of ``lap_times`` that repeat (race, driver, lap) are copies of one lap.  They
-are combined before the first shuffle, so a lap delivered very many times costs one row.
-After that every window holds one car's laps in a race, or one race's cars.
+Rows of ``lap_times`` that repeat (race, driver, lap) are copies of one lap and are combined.
+The laps of a race are brought together by one shuffle, which serves the combining and every
+window after it: each holds one car's laps in a race, or one race's cars.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ LAP_TIME = r"^\s*([0-9]+):([0-9]{1,2})\.([0-9]{3})\s*$"
 
 
 def _single_laps(lap_times: DataFrame) -> DataFrame:
-    return lap_times.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("ms"))
+    """The laps without their copies, with all laps of a race in one partition."""
+    laps = lap_times.select("raceId", "driverId", "lap", "milliseconds").repartition("raceId")
+    return laps.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("ms"))
 
 
 def race_trace(lap_times: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from racelens.operators import leadership, timing
+from racelens.operators import leadership, pace, timing
 from racelens.plans import season_summary
 from racelens.sources.loader import flag_orphans, orphan_keys
 from racelens.sources.tables import RAW_TABLES, read_table
@@ -115,3 +115,9 @@ def test_loader_shuffles_rows_once_when_few_keys_fail(spark, capsys, tmp_path):
     stored = spark.read.schema(keys.schema).parquet(path)
     nodes = plan_nodes(formatted_plan(flag_orphans("lap_times", raw["lap_times"], raw, stored), capsys))
     assert [name for _, name, _ in nodes].count("Exchange") == 1
+
+
+def test_race_trace_shuffles_the_laps_once(spark, capsys):
+    laps = spark.createDataFrame([(1, 1, 1, 90_000)], "raceId long, driverId long, lap int, milliseconds long")
+    nodes = plan_nodes(formatted_plan(pace.race_trace(laps), capsys))
+    assert [name for _, name, _ in nodes].count("Exchange") == 1
